@@ -362,8 +362,9 @@ def stored_report(spark, tables_dir, as_of: dt.date = REPORT_DATE, run_id: str |
     _audit(spark, s, run_id)
     parts = ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots), _cfg(as_of))
     path = f"{store_root(spark)}/replenishment_report"
-    store.write_run(report_op(parts), path, run_id)
-    return store.read_run(spark, path, run_id, report_columns(parts.cfg))
+    report = report_op(parts)
+    store.write_run(report, path, run_id)
+    return store.read_run(spark, path, run_id, report.schema)
 
 
 def replenishment_report(spark, tables_dir, as_of: dt.date = REPORT_DATE):
@@ -514,7 +515,7 @@ def _ingest(spark, tables_dir, name: str, fn) -> DataFrame:
     run = REPORT_DATE.isoformat()
     store.write_run(quarantine, f"{root}/quarantine_{name}", run)
     store.write_run(rows, f"{root}/typed_{name}", run)
-    return store.read_run(spark, f"{root}/typed_{name}", run, rows.columns).drop(store.RUN_COLUMN)
+    return store.read_run(spark, f"{root}/typed_{name}", run, rows.schema).drop(store.RUN_COLUMN)
 
 
 def ingest_sales_export(spark, tables_dir):
@@ -558,6 +559,5 @@ def replenishment_report_by_folder(spark, tables_dir, as_of: dt.date = REPORT_DA
     store.write_run(validation, f"{root}/folder_validation", run)
     store.write_run(quarantine, f"{root}/folder_quarantine", run)
     store.write_run(report, f"{root}/folder_reports", run, partition_by=("folder",))
-    cols = ["folder", *report_columns(cfg)]
-    return store.read_run(spark, f"{root}/folder_reports", run, cols).drop(store.RUN_COLUMN)
+    return store.read_run(spark, f"{root}/folder_reports", run, report.schema).drop(store.RUN_COLUMN)
 

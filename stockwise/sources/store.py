@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 RUN_COLUMN = "run_id"
@@ -28,10 +29,16 @@ def write_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ..
     )
 
 
-def read_run(spark: SparkSession, path: str, run_id: str, columns: list[str] | None = None) -> DataFrame:
-    """Everything stored for ``run_id``; the run filter prunes partitions at the scan."""
-    df = spark.read.parquet(path).filter(F.col(RUN_COLUMN) == run_id)
-    return df.select(RUN_COLUMN, *columns) if columns else df
+def read_run(spark: SparkSession, path: str, run_id: str, schema: T.StructType) -> DataFrame:
+    """Everything stored for ``run_id``, with ``run_id`` first and the columns of ``schema``.
+
+    The schema is given so that partition values keep their types: without it a
+    run id such as ``2024-12-15`` or a folder such as ``007`` would be read
+    back as a date or a number. The run filter prunes partitions at the scan.
+    """
+    full = T.StructType([T.StructField(RUN_COLUMN, T.StringType()), *schema.fields])
+    df = spark.read.schema(full).parquet(path).filter(F.col(RUN_COLUMN) == run_id)
+    return df.select(RUN_COLUMN, *schema.fieldNames())
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
