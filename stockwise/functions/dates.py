@@ -18,38 +18,21 @@ TWO_DIGIT_PIVOT = 69
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _from_parts(day: Column, month: Column, year: Column) -> Column:
-    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month, day)
-    return F.try_to_date(text, "yyyy-M-d")
-
-
 def parse_sales_date(c: Column | str) -> Column:
     """Parse ``d/m/yyyy`` (exactly four year digits); impossible dates are null.
 
-    The whole text must match: no trimming, no other layouts.
+    The whole text must match: no trimming, no other layouts. The anchored
+    pattern fixes the digit counts; the strict date parser rejects impossible days.
     """
     c = _col(c)
-    ok = c.rlike(SALES_DATE)
-    parsed = _from_parts(
-        F.regexp_extract(c, SALES_DATE, 1),
-        F.regexp_extract(c, SALES_DATE, 2),
-        F.regexp_extract(c, SALES_DATE, 3),
-    )
-    return F.when(ok, parsed)
+    return F.when(c.rlike(SALES_DATE), F.try_to_date(c, "d/M/yyyy"))
 
 
 def parse_lots_date(c: Column | str) -> Column:
     """Parse ``d/m/yy`` (exactly two year digits): 69-99 are 19xx, 00-68 are 20xx."""
     c = _col(c)
-    ok = c.rlike(LOTS_DATE)
-    yy = F.regexp_extract(c, LOTS_DATE, 3).cast("int")
-    year = F.when(yy >= TWO_DIGIT_PIVOT, yy + 1900).otherwise(yy + 2000)
-    parsed = _from_parts(
-        F.regexp_extract(c, LOTS_DATE, 1),
-        F.regexp_extract(c, LOTS_DATE, 2),
-        year,
-    )
-    return F.when(ok, parsed)
+    d = F.when(c.rlike(LOTS_DATE), F.try_to_date(c, "d/M/yy"))
+    return F.when(F.year(d) >= 2000 + TWO_DIGIT_PIVOT, F.add_months(d, -1200)).otherwise(d)
 
 
 def parse_date(c: Column | str, rule: str) -> Column:

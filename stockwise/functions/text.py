@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed at both ends of codes and brands: Unicode white space and
-# separators, plus the ASCII information separators U+001C to U+001F and the
-# next-line control U+0085 (what Python's str.strip() also removes).
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# White space removed at both ends of codes and brands, as a set of characters:
+# tab, line feed, vertical tab, form feed, carriage return, the information
+# separators U+001C to U+001F, space, next line U+0085, no-break space U+00A0,
+# ogham space U+1680, the spaces U+2000 to U+200A, line and paragraph
+# separators U+2028 and U+2029, narrow no-break space U+202F, medium
+# mathematical space U+205F and ideographic space U+3000 (Python's str.strip set).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Brand texts that stand for "no brand" once trimmed, compared case-insensitively.
 MISSING_BRAND_TEXTS = ("nan",)
@@ -25,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -48,8 +54,8 @@ def normalize_key(c: Column | str) -> Column:
 
 def clean_brand(c: Column | str) -> Column:
     """Trimmed brand; null, blank and the text ``nan`` in any case are missing."""
-    t = clean_text(c)
-    return F.when(~F.lower(t).isin(*MISSING_BRAND_TEXTS), t)
+    t = strip_ws(c)
+    return F.when((t != "") & ~F.lower(t).isin(*MISSING_BRAND_TEXTS), t)
 
 
 def is_blank(c: Column | str) -> Column:

@@ -23,15 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.config import ReportConfig
-from stockwise.functions import month_column
-from stockwise.operators.demand import add_window_measures, product_demand
+from stockwise.functions import month_column, month_start
+from stockwise.operators.demand import add_window_measures
 from stockwise.operators.inventory import (
     Typed,
     keyed,
     lot_summary,
     open_order_lines,
     product_catalog,
-    sales_brands,
     stock_brands,
     stock_snapshot,
 )
@@ -77,10 +76,37 @@ class ReportParts:
             .drop("status")
         )
 
+    @cached_property
+    def sales_summary(self) -> DataFrame:
+        """Invoice lines reduced once to (product, brand): window month sums and a counted flag.
+
+        Demand and the sales brands both derive from this table, so the invoice
+        lines (by far the largest input) are scanned and shuffled once per
+        report, as map-side partial sums. It is materialised because the
+        report reads it through several branches.
+        """
+        lines = keyed(self.t.sales)
+        counted = F.col("invoice_date").isNotNull()
+        month = month_start("invoice_date")
+        sums = [
+            F.sum(F.when(counted & (month == F.lit(m)), F.col("qty"))).alias(month_column(m)) for m in self.cfg.window
+        ]
+        agg = lines.groupBy(*self.by, "product_code", "brand").agg(F.bool_or(counted).alias("_counted"), *sums)
+        return materialize(agg)
+
     @cached_property
     def demand(self) -> DataFrame:
-        """Demand pivot keys: month columns, total_qty and active_month_avg."""
-        d = product_demand(self.t.sales, self.cfg.window, self.by)
+        """Demand pivot keys (a counted line in any month): month columns, total_qty, active_month_avg."""
+        names = [month_column(m) for m in self.cfg.window]
+        d = (
+            self.sales_summary.groupBy(*self.by, "product_code")
+            .agg(
+                F.bool_or("_counted").alias("_counted"),
+                *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names],
+            )
+            .filter("_counted")
+            .drop("_counted")
+        )
         return add_window_measures(d, self.cfg.window)
 
     @cached_property
@@ -93,7 +119,9 @@ class ReportParts:
 
     @cached_property
     def sales_brands(self) -> DataFrame:
-        return sales_brands(self.t.sales, self.by)
+        """Distinct non-missing brands each product was sold under, dated or not."""
+        s = self.sales_summary.filter(F.col("brand").isNotNull())
+        return s.select(*self.by, "product_code", "brand")
 
     @cached_property
     def stock_brands(self) -> DataFrame:
