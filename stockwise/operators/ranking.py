@@ -130,7 +130,16 @@ def running_totals(
     ranked = keyed.withColumn("_run_in", F.sum("_m").over(inside)).withColumn(
         "_pos_in", F.row_number().over(inside)
     )
-    out = ranked.join(offsets, [*partition_by, BUCKET], "left")
+    # Partition values may be null (a null brand is one partition), so they join null-safely.
+    off = offsets.select(
+        *[F.col(p).alias(f"_o_{p}") for p in partition_by],
+        F.col(BUCKET).alias("_o_bucket"),
+        "_off_sum",
+        "_off_count",
+        "_total",
+    )
+    cond = [ranked[BUCKET] == off["_o_bucket"]] + [ranked[p].eqNullSafe(off[f"_o_{p}"]) for p in partition_by]
+    out = ranked.join(off, cond, "left")
     return out.select(
         *df.columns,
         (F.col("_off_sum") + F.col("_run_in")).alias("_running"),
