@@ -35,8 +35,6 @@ class ReportConfig:
         ("abc_value", "marca_valor"),
         ("abc_brand", "marca"),
     )
-    # Months ranked by the ABC curve (12 or 36).
-    abc_months: int = 12
     # 'line': one row per stock row x open line x brand pair; 'product': one row per product.
     grain: str = "line"
     # Incoming stock: 'transit' counts the 0/1 transit flag, 'ordered_qty' sums ordered quantities.
@@ -51,8 +49,6 @@ class ReportConfig:
             raise ValueError(f"grain must be 'line' or 'product', not {self.grain!r}")
         if self.incoming not in ("transit", "ordered_qty"):
             raise ValueError(f"incoming must be 'transit' or 'ordered_qty', not {self.incoming!r}")
-        if self.abc_months not in (self.months, self.history_months):
-            raise ValueError("abc_months must equal months or history_months")
 
     @property
     def window(self) -> list[dt.date]:

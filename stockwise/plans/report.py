@@ -148,7 +148,10 @@ def _fill_position(df: DataFrame, cfg: ReportConfig) -> DataFrame:
         }
     )
     if "incoming" not in df.columns:
-        filled = filled.withColumn("incoming", F.col("in_transit").cast("bigint"))
+        if cfg.incoming == "ordered_qty":
+            filled = filled.withColumn("incoming", F.coalesce("ordered_qty", F.lit(0)).cast("bigint"))
+        else:
+            filled = filled.withColumn("incoming", F.col("in_transit").cast("bigint"))
     return filled
 
 
@@ -235,3 +238,10 @@ def product_grain_report(
     pre = materialize(product_grain_positions(parts))
     ranked = with_abc(pre, [-F.col("total_qty"), F.col("product_code")], cfg, by, rows_per_bucket)
     return ranked.select(*by, *report_columns(cfg), *extra)
+
+
+def build_report(parts: ReportParts, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The report at the grain the config names: 'line' (default) or 'product'."""
+    if parts.cfg.grain == "product":
+        return product_grain_report(parts, rows_per_bucket)
+    return replenishment_report(parts, rows_per_bucket)
