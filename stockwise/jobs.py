@@ -39,6 +39,7 @@ from stockwise.operators.joins import (
 from stockwise.operators.measures import add_measures
 from stockwise.operators.ranking import add_abc_classes
 from stockwise.plans import analyses as an
+from stockwise.plans.layout import report_layout as sheet_layout
 from stockwise.plans.report import (
     ReportParts,
     line_positions,
@@ -375,6 +376,11 @@ def write_report(spark, tables_dir, as_of: dt.date = REPORT_DATE):
     return stored_report(spark, tables_dir, as_of)
 
 
+def report_layout(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    """The stored report with sheet headers and labelled flags."""
+    return sheet_layout(replenishment_report(spark, tables_dir, as_of), _cfg(as_of))
+
+
 def _report_rows(spark, tables_dir) -> DataFrame:
     return report_op(_parts(spark, tables_dir), keep_share=True)
 

@@ -702,3 +702,27 @@ SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, CAST(count(*) AS B
        CAST(count(*) FILTER (WHERE {_sdate('invoice_date')} IS NULL) AS BIGINT) AS bad_dates
 FROM invoice_lines GROUP BY 1
 """
+
+
+def _layout_cols() -> str:
+    head = [
+        ("product_code", "Código Produto"), ("product_name", "Nome Produto"), ("brand", "Marca"),
+        ("CASE WHEN inactive THEN 'Inativo' ELSE 'Ativo' END", "Inativo"),
+        ("CASE WHEN in_transit THEN 'Sim' ELSE 'Não' END", "Em Trânsito"),
+        ("lot_count", "Qtd. Lotes"), ("expiry", "Validade"), ("po_number", "Ordem de Compra"),
+        ("incoming", "Qtd a Receber"), ("balance", "Saldo Total"), ("cover_months", "Tempo de Estoque"),
+        ("CASE WHEN buy THEN 'Sim' ELSE 'Não' END", "Comprar(S/N)"), ("reorder_qty", "Unidade de Compra"),
+        ("last_purchase_date", "Data Última Compra"), ("abc_qty", "ABC Qtd"), ("abc_value", "ABC Valor"),
+        ("abc_brand", "ABC MARCA Qtd"),
+    ]
+    months = [(month_column(m), m.strftime("%B, %Y")) for m in _WINDOW]
+    tail = [
+        ("coalesce(CAST(active_month_avg AS VARCHAR), '-')", "Media"), ("total_qty", "Total"),
+        ("on_hand", "Qtde Disponível"),
+    ]
+    return ", ".join(f'{e} AS "{h}"' for e, h in [*head, *months, *tail])
+
+
+REPORT_LAYOUT_SQL = _with(
+    _POSITION + f"SELECT {_layout_cols()} FROM (SELECT *, {_classes()} FROM ranked)"
+)

@@ -22,19 +22,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the cluster names a checkpoint folder.
+    """Cut lineage by writing ``df`` once as Parquet under the cluster's checkpoint folder.
 
-    A reliable checkpoint survives lost executors (unlike a local checkpoint).
-    Without a checkpoint folder the frame is returned as is and recomputed from
-    its deterministic lineage when read again.
+    A written table is computed in one pass (an eager ``checkpoint()`` computes
+    the plan twice, once to count and once to save), survives lost executors,
+    and is read back with column pruning. Without a checkpoint folder the frame
+    is returned as is and recomputed from its deterministic lineage when read again.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            return df
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    root = checkpoint_dir(spark)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/stockwise-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def store_root(spark: SparkSession) -> str:

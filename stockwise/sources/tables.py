@@ -37,9 +37,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed line by line and so profit from spreading a small scan.
+SPREAD_TABLES = ("invoice_lines", "export_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    A table stored as one or two Parquet row groups is read by one or two
+    tasks, and every row-level parse then runs on those cores alone. When the
+    scan has fewer splits than the default parallelism the rows are dealt
+    round-robin over that many partitions first. Large tables have far more
+    splits than cores and are left as they are, so no full shuffle is added
+    where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export table from ``folder``, every column as stored."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 @dataclass(frozen=True)
