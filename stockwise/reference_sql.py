@@ -726,3 +726,311 @@ def _layout_cols() -> str:
 REPORT_LAYOUT_SQL = _with(
     _POSITION + f"SELECT {_layout_cols()} FROM (SELECT *, {_classes()} FROM ranked)"
 )
+
+
+# --- raw export lines ---------------------------------------------------------------------------
+
+def _latin1(c: str) -> str:
+    """ISO-8859-1 bytes as text: every byte is the code point of the same value."""
+    return (
+        f"array_to_string(list_transform(range(0, octet_length({c})::BIGINT), "
+        f"lambda i: chr(('0x' || substr(hex({c}), (2 * i + 1)::BIGINT, 2))::INTEGER)), '')"
+    )
+
+
+_FILE_SOURCES = (
+    ("sales", "TI-PBI_VendasProdutos.txt"),
+    ("stock", "CF_TI-PBI_Estoque.txt"),
+    ("orders", "TI-PBI_ItensOrdensCompras.txt"),
+    ("lots", "TI-PBI_EstoqueLote.txt"),
+)
+_HEADERS = {
+    "sales": (("Código Prod/Serv", "product_code"), ("Nome Prod/Serv", "product_name"), ("Marca", "brand"),
+              ("Quantidade", "qty"), ("Data Emissão NF", "invoice_date")),
+    "stock": (("Código Produto", "product_code"), ("Nome do Produto", "product_name"), ("Marca", "brand"),
+              ("Qtde Disponível", "on_hand"), ("Inativo", "inactive")),
+    "orders": (("Cód.Pr.Sv.", "product_code"), ("Produto/Sv.", "product_name"), ("Nr.OC", "po_number"),
+               ("Situação", "status"), ("Em Trânsito", "in_transit")),
+    "lots": (("Código Produto", "product_code"), ("Nome do Produto", "product_name"), ("Marca", "brand"),
+             ("Validade", "expiry"), ("S", "lot_qty"), ("Data Última Compra", "last_purchase_date")),
+}
+_REQUIRED = {
+    "sales": ("Código Prod/Serv", "Quantidade", "Data Emissão NF", "Marca"),
+    "stock": ("Código Produto", "Qtde Disponível", "Inativo", "Marca"),
+    "orders": ("Situação", "Cód.Pr.Sv.", "Nr.OC", "Em Trânsito"),
+    "lots": ("Código Produto", "Validade", "S"),
+}
+
+
+def _list(values) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]::VARCHAR[]"
+
+
+def _source_case(c: str = "file_name") -> str:
+    return "CASE " + " ".join(f"WHEN {c} = '{f}' THEN '{s}'" for s, f in _FILE_SOURCES) + " END"
+
+
+def _map_case(source: str, header: str) -> str:
+    whens = " ".join(
+        f"WHEN {source} = '{s}' AND {header} = '{h}' THEN '{col}'" for s, m in _HEADERS.items() for h, col in m
+    )
+    return f"CASE {whens} END"
+
+
+_LOT_POS = (
+    "CASE WHEN coalesce(list_position(header, 'Data Última Compra'), 0) > 0 "
+    "THEN list_position(header, 'Data Última Compra') WHEN len(header) >= 8 THEN 8 END"
+)
+
+_EXPORT_BASE = f"""
+WITH lines AS (
+  SELECT folder, file_name, line_no, regexp_replace({_latin1('payload')}, '\\r$', '') AS text
+  FROM export_lines),
+split AS (SELECT folder, file_name, line_no, string_split(text, '|') AS raw FROM lines),
+hdr AS (
+  SELECT folder, file_name, raw AS header, len(raw) AS n, {_source_case()} AS source
+  FROM split WHERE line_no = 1),
+data AS (
+  SELECT s.folder, s.file_name, s.line_no, s.raw, CAST(len(s.raw) AS BIGINT) AS field_count, h.header, h.n,
+         h.source, coalesce(len(s.raw) <> h.n, true) AS malformed
+  FROM split s LEFT JOIN hdr h ON h.folder = s.folder AND h.file_name = s.file_name
+  WHERE s.line_no > 1)
+"""
+
+READ_EXPORT_SQL = (
+    _EXPORT_BASE
+    + """
+SELECT folder, file_name, line_no, list_transform(raw, lambda x: nullif(x, '')) AS fields, field_count, malformed
+FROM data
+"""
+)
+
+MAP_HEADERS_SQL = (
+    _EXPORT_BASE
+    + f"""
+, fields AS (
+  SELECT folder, file_name, source, NOT list_contains(header, 'Data Última Compra') AS no_named_date,
+         unnest(range(1, len(header) + 1)) AS position, unnest(header) AS header
+  FROM hdr)
+SELECT folder, file_name, CAST(position AS BIGINT) AS position, header,
+       CASE WHEN source = 'lots' AND no_named_date AND position = 8 THEN 'last_purchase_date'
+            ELSE {_map_case('source', 'header')} END AS "column"
+FROM fields
+"""
+)
+
+POSITIONAL_COLUMN_SQL = (
+    _EXPORT_BASE
+    + f"""
+SELECT folder, CAST({_LOT_POS} AS BIGINT) AS date_position,
+       CASE WHEN ({_LOT_POS}) IS NOT NULL THEN header[{_LOT_POS}] END AS date_header
+FROM hdr WHERE file_name = 'TI-PBI_EstoqueLote.txt'
+"""
+)
+
+
+def _canonical_case() -> str:
+    return "CASE " + " ".join(f"WHEN source = '{s}' THEN {_list([c for _, c in m])}" for s, m in _HEADERS.items()) + " END"
+
+
+DEFAULT_COLUMNS_SQL = (
+    _EXPORT_BASE
+    + f"""
+, sup AS (
+  SELECT folder, source, {_canonical_case()} AS canon,
+         list_concat(
+           list_filter(list_transform(header, lambda h: {_map_case('source', 'h')}), lambda x: x IS NOT NULL),
+           CASE WHEN source = 'lots' AND ({_LOT_POS}) IS NOT NULL THEN ['last_purchase_date'] ELSE [] END::VARCHAR[]
+         ) AS supplied
+  FROM hdr WHERE source IS NOT NULL)
+SELECT folder, source, "column" FROM (
+  SELECT folder, source, unnest(list_filter(canon, lambda c: NOT list_contains(supplied, c))) AS "column" FROM sup)
+"""
+)
+
+
+def _required_case() -> str:
+    return "CASE " + " ".join(f"WHEN g.source = '{s}' THEN {_list(r)}" for s, r in _REQUIRED.items()) + " END"
+
+
+VALIDATE_INPUTS_SQL = (
+    _EXPORT_BASE
+    + f"""
+, stats AS (
+  SELECT folder, file_name, {_source_case()} AS source, count(*) AS lines,
+         count(*) FILTER (WHERE line_no > 1) AS data_rows, arg_min(raw, line_no) AS header
+  FROM split GROUP BY folder, file_name),
+grid AS (
+  SELECT f.folder, s.source FROM (SELECT DISTINCT folder FROM export_lines) f
+  CROSS JOIN (VALUES ('sales'), ('stock'), ('orders'), ('lots')) s(source)),
+v AS (
+  SELECT g.folder, g.source, coalesce(st.lines, 0) > 0 AS present, CAST(coalesce(st.data_rows, 0) AS BIGINT) AS data_rows,
+         CASE WHEN coalesce(st.lines, 0) > 0
+              THEN list_filter({_required_case()}, lambda h: NOT list_contains(st.header, h))
+              ELSE []::VARCHAR[] END AS missing
+  FROM grid g LEFT JOIN stats st ON st.folder = g.folder AND st.source = g.source)
+SELECT folder, source, present, data_rows, missing,
+       CASE WHEN source IN ('sales', 'stock') THEN present AND data_rows > 0 AND len(missing) = 0
+            ELSE len(missing) = 0 END AS passed
+FROM v
+"""
+)
+
+
+def _field(name: str) -> str:
+    p = f"coalesce(list_position(header, '{name}'), 0)"
+    return f"(CASE WHEN {p} > 0 THEN nullif(raw[{p}], '') END)"
+
+
+def _good(file_name: str) -> str:
+    return f"FROM data WHERE file_name = '{file_name}' AND NOT malformed"
+
+
+INGEST_SALES_EXPORT_SQL = (
+    _EXPORT_BASE
+    + f"""
+SELECT folder, line_no, {_key(_field('Código Prod/Serv'))} AS product_code, {_field('Nome Prod/Serv')} AS product_name,
+       {_brand(_field('Marca'))} AS brand, {_int(_field('Quantidade'))} AS qty,
+       {_sdate(_field('Data Emissão NF'))} AS invoice_date
+{_good('TI-PBI_VendasProdutos.txt')}
+"""
+)
+
+INGEST_STOCK_EXPORT_SQL = (
+    _EXPORT_BASE
+    + f"""
+SELECT folder, line_no, {_key(_field('Código Produto'))} AS product_code, {_field('Nome do Produto')} AS product_name,
+       {_brand(_field('Marca'))} AS brand,
+       CASE WHEN list_contains(header, 'Qtde Disponível') THEN {_int(_field('Qtde Disponível'))} END AS on_hand,
+       coalesce(lower({_trim(_field('Inativo'))}) IN ('1', 'inativo', 'sim'), false) AS inactive
+{_good('CF_TI-PBI_Estoque.txt')}
+"""
+)
+
+INGEST_PO_EXPORT_SQL = (
+    _EXPORT_BASE
+    + f"""
+SELECT folder, line_no, {_field('Nr.OC')} AS po_number, {_key(_field('Cód.Pr.Sv.'))} AS product_code,
+       {_field('Produto/Sv.')} AS product_name, {_field('Situação')} AS status,
+       coalesce(contains(lower({_field('Em Trânsito')}), 'sim'), false) AS in_transit
+{_good('TI-PBI_ItensOrdensCompras.txt')}
+"""
+)
+
+_LOT_DATE_TEXT = f"(CASE WHEN ({_LOT_POS}) IS NOT NULL THEN nullif(raw[{_LOT_POS}], '') END)"
+
+INGEST_LOT_EXPORT_SQL = (
+    _EXPORT_BASE
+    + f"""
+SELECT folder, line_no, {_key(_field('Código Produto'))} AS product_code, {_field('Nome do Produto')} AS product_name,
+       {_brand(_field('Marca'))} AS brand, {_field('Validade')} AS expiry, {_int(_field('S'))} AS lot_qty,
+       {_ldate(_LOT_DATE_TEXT)} AS last_purchase_date
+{_good('TI-PBI_EstoqueLote.txt')}
+"""
+)
+
+
+# --- the report per export folder ---------------------------------------------------------------
+
+def _folder_report() -> str:
+    k = "x.folder = u.folder AND x.product_code = u.product_code"
+
+    def j(alias: str) -> str:
+        return k.replace("x.", f"{alias}.")
+
+    months = ",\n       ".join(
+        f"CAST(coalesce(sum(qty) FILTER (WHERE month = DATE '{m.isoformat()}'), 0) AS BIGINT) AS {month_column(m)}"
+        for m in _WINDOW
+    )
+    filled = ", ".join(f"coalesce(d.{month_column(m)}, 0) AS {month_column(m)}" for m in _WINDOW)
+    return f"""
+, ok AS (
+  SELECT folder FROM (
+    SELECT g.folder, g.source, coalesce(st.lines, 0) > 0 AS present, coalesce(st.data_rows, 0) AS data_rows,
+           st.header
+    FROM (SELECT f.folder, s.source FROM (SELECT DISTINCT folder FROM export_lines) f
+          CROSS JOIN (VALUES ('sales'), ('stock')) s(source)) g
+    LEFT JOIN (SELECT folder, {_source_case()} AS source, count(*) AS lines,
+                      count(*) FILTER (WHERE line_no > 1) AS data_rows, arg_min(raw, line_no) AS header
+               FROM split GROUP BY folder, file_name) st ON st.folder = g.folder AND st.source = g.source)
+  GROUP BY folder
+  HAVING bool_and(present AND data_rows > 0 AND len(list_filter(
+      CASE WHEN source = 'sales' THEN {_list(_REQUIRED['sales'])} ELSE {_list(_REQUIRED['stock'])} END,
+      lambda h: NOT list_contains(header, h))) = 0)),
+sales AS (
+  SELECT folder, line_no AS src_order, {_key(_field('Código Prod/Serv'))} AS product_code,
+         {_brand(_field('Marca'))} AS brand, {_int(_field('Quantidade'))} AS qty,
+         {_sdate(_field('Data Emissão NF'))} AS invoice_date
+  {_good('TI-PBI_VendasProdutos.txt')} AND folder IN (SELECT folder FROM ok)),
+stock AS (
+  SELECT folder, line_no AS src_order, {_key(_field('Código Produto'))} AS product_code,
+         {_field('Nome do Produto')} AS product_name, {_brand(_field('Marca'))} AS brand,
+         CASE WHEN list_contains(header, 'Qtde Disponível') THEN {_int(_field('Qtde Disponível'))} END AS on_hand,
+         coalesce(lower({_trim(_field('Inativo'))}) IN ('1', 'inativo', 'sim'), false) AS inactive
+  {_good('CF_TI-PBI_Estoque.txt')} AND folder IN (SELECT folder FROM ok)),
+orders AS (
+  SELECT folder, line_no AS src_order, {_key(_field('Cód.Pr.Sv.'))} AS product_code, {_field('Nr.OC')} AS po_number,
+         coalesce({_field('Situação')} IN {_OPEN}, false) AS open,
+         coalesce(contains(lower({_field('Em Trânsito')}), 'sim'), false) AS in_transit
+  {_good('TI-PBI_ItensOrdensCompras.txt')} AND folder IN (SELECT folder FROM ok)),
+lots AS (
+  SELECT folder, line_no AS src_order, {_key(_field('Código Produto'))} AS product_code,
+         {_field('Nome do Produto')} AS product_name, {_brand(_field('Marca'))} AS brand,
+         {_field('Validade')} AS expiry, {_ldate(_LOT_DATE_TEXT)} AS last_purchase_date
+  {_good('TI-PBI_EstoqueLote.txt')} AND folder IN (SELECT folder FROM ok)),
+counted AS (
+  SELECT folder, product_code, CAST(date_trunc('month', invoice_date) AS DATE) AS month, qty
+  FROM sales WHERE product_code IS NOT NULL AND invoice_date IS NOT NULL),
+demand AS (SELECT folder, product_code, {months} FROM counted GROUP BY folder, product_code),
+demand_m AS (
+  SELECT *, CAST({_sum_cols(_WINDOW)} AS BIGINT) AS total_qty, {_pos_avg(_WINDOW)} AS active_month_avg FROM demand),
+stock_rows AS (
+  SELECT folder, product_code, src_order AS stock_src_order, on_hand, inactive FROM stock
+  WHERE product_code IS NOT NULL),
+open_lines AS (
+  SELECT folder, product_code, src_order AS po_src_order, po_number, in_transit FROM orders
+  WHERE product_code IS NOT NULL AND open),
+lot_sum AS (
+  SELECT folder, product_code, first(expiry ORDER BY src_order) FILTER (WHERE {_clean('expiry')} IS NOT NULL) AS expiry,
+         CAST(count(*) AS BIGINT) AS lot_count, max(last_purchase_date) AS last_purchase_date
+  FROM lots WHERE product_code IS NOT NULL GROUP BY folder, product_code),
+catalog AS (
+  SELECT folder, product_code, first(product_name ORDER BY priority, src_order) AS product_name
+  FROM (SELECT folder, product_code, product_name, 1 AS priority, src_order FROM lots WHERE product_code IS NOT NULL
+        UNION ALL
+        SELECT folder, product_code, product_name, 2, src_order FROM stock WHERE product_code IS NOT NULL)
+  GROUP BY folder, product_code),
+sales_brands AS (SELECT DISTINCT folder, product_code, brand FROM sales WHERE product_code IS NOT NULL AND brand IS NOT NULL),
+stock_brands AS (SELECT DISTINCT folder, product_code, brand FROM stock WHERE product_code IS NOT NULL AND brand IS NOT NULL),
+universe AS (
+  SELECT folder, product_code FROM stock_rows UNION SELECT folder, product_code FROM demand
+  UNION SELECT folder, product_code FROM open_lines UNION SELECT folder, product_code FROM lot_sum),
+pos_raw AS (
+  SELECT u.folder, u.product_code, c.product_name, coalesce(sb.brand, kb.brand) AS brand,
+         coalesce(s.inactive, false) AS inactive, coalesce(o.in_transit, false) AS in_transit,
+         l.lot_count, l.expiry, o.po_number,
+         CAST(CASE WHEN coalesce(o.in_transit, false) THEN 1 ELSE 0 END AS BIGINT) AS incoming,
+         l.last_purchase_date, coalesce(d.total_qty, 0) AS total_qty, coalesce(s.on_hand, 0) AS on_hand,
+         d.active_month_avg, {filled}
+  FROM universe u
+  LEFT JOIN stock_rows s ON {j('s')}
+  LEFT JOIN open_lines o ON {j('o')}
+  LEFT JOIN sales_brands sb ON {j('sb')}
+  LEFT JOIN stock_brands kb ON {j('kb')}
+  LEFT JOIN catalog c ON {j('c')}
+  LEFT JOIN lot_sum l ON {j('l')}
+  LEFT JOIN demand_m d ON {j('d')}),
+positions AS (SELECT *, coalesce(cover_months < 6, false) AS buy FROM ({_measures('pos_raw')})),
+ranked AS (
+  SELECT *, CASE WHEN sum(total_qty) OVER (PARTITION BY folder) <> 0 THEN
+           CAST(sum(total_qty) OVER (PARTITION BY folder ORDER BY total_qty DESC, product_code ASC NULLS FIRST,
+                po_number ASC NULLS FIRST, in_transit ASC NULLS FIRST, brand ASC NULLS FIRST,
+                on_hand ASC NULLS FIRST, inactive ASC NULLS FIRST
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           / CAST(sum(total_qty) OVER (PARTITION BY folder) AS DOUBLE) END AS share
+  FROM positions)
+SELECT folder, {_REPORT_COLS} FROM (SELECT *, {_classes()} FROM ranked)
+"""
+
+
+REPLENISHMENT_REPORT_BY_FOLDER_SQL = _EXPORT_BASE + _folder_report()
