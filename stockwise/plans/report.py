@@ -129,8 +129,13 @@ class ReportParts:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """Keys of stock rows, demand pivot, open lines and lot summary."""
-        return key_universe([self.stock_rows, self.demand, self.lines, self.lots], self.by)
+        """Keys of stock rows, demand pivot, open lines and lot summary.
+
+        Taken from the rows under those tables (a counted sales line, a keyed lot)
+        rather than from the aggregates, so one distinct aggregation makes it.
+        """
+        demand_keys = self.sales_summary.filter("_counted")
+        return key_universe([self.stock_rows, demand_keys, self.lines, keyed(self.t.lots)], self.by)
 
     def brands(self) -> DataFrame:
         return resolve_brand(self.universe, self.sales_brands, self.stock_brands, self.by)
@@ -162,10 +167,12 @@ def line_positions(parts: ReportParts) -> DataFrame:
     stock_brand) besides the report columns.
     """
     by = parts.by
-    brand_rows = parts.brands()
     p = left_join(parts.universe, parts.stock_rows, by)
     p = left_join(p, parts.lines, by)
-    p = p.join(brand_rows, [*by, "product_code"], "left")
+    # Sales brands x stock brands, each empty side one null: the brand combinations of resolve_brand.
+    p = left_join(p, parts.sales_brands.withColumnRenamed("brand", "sales_brand"), by)
+    p = left_join(p, parts.stock_brands.withColumnRenamed("brand", "stock_brand"), by)
+    p = p.withColumn("brand", F.coalesce("sales_brand", "stock_brand"))
     p = left_join(p, parts.catalog, by)
     p = left_join(p, parts.lots, by)
     p = left_join(p, parts.demand, by)
