@@ -39,11 +39,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Folder for stored tables: ``stockwise.store.dir``, else a folder under the checkpoint folder."""
+    """Folder for stored tables.
+
+    ``stockwise.store.dir`` when set; else a ``stockwise-store`` folder under the
+    cluster's checkpoint folder; else one under the session's warehouse folder,
+    the place the cluster gives Spark for managed tables.
+    """
     d = spark.conf.get(STORE_CONF, None)
     if d:
         return d.rstrip("/")
-    c = checkpoint_dir(spark)
+    c = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not c:
         raise RuntimeError(
             f"no storage folder: set {STORE_CONF} or spark.checkpoint.dir to a folder all executors share"
