@@ -142,3 +142,16 @@ def test_case_and_padding_of_codes_do_not_matter(spark):
     a = replenishment_report(ReportParts(Typed.from_raw(sales, stock, orders, lots), cfg)).collect()
     b = replenishment_report(ReportParts(Typed.from_raw(messy, stock, orders, lots), cfg)).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_report_does_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from stockwise.sources.tables import Sources
+
+    s = Sources.load(spark, os.path.join(data_root, "sf0.001"))
+    cfg = ReportConfig(as_of=AS_OF)
+    a = replenishment_report(ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots), cfg), rows_per_bucket=50)
+    shuffled = [df.repartition(7) for df in (s.sales, s.stock, s.orders, s.lots)]
+    b = replenishment_report(ReportParts(Typed.from_raw(*shuffled), cfg), rows_per_bucket=10**9)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
