@@ -4,15 +4,18 @@ Each product's monthly history (up to the last closed month) becomes one array
 column. A small family of forecasters is written as array expressions: means
 and medians over recent windows, the same month a year earlier, a seasonal
 blend and exponential smoothing. Every forecaster is scored on the last
-``backtest`` closed months, each predicted only from the months before it,
-and the one with the least total absolute error over all products wins. Only
-that table of scores (one number per forecaster) reaches the driver; all
-per-product work is in the JVM over the product-keyed aggregate.
+``backtest`` closed months, each predicted only from the months before it.
+The twelve-month mean is the default; a forecaster whose per-(product, month)
+error gain over it is significant (paired t statistic at least ``MIN_T``) may
+replace it, and the one with the least total absolute error among those wins.
+Only a few sums per forecaster reach the driver; all per-product work is in
+the JVM over the product-keyed aggregate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,22 +81,59 @@ def history_array(sales_t: DataFrame, months: list[dt.date], by: Scope = ()) ->
     return wide.select(*by, "product_code", arr.alias("h"))
 
 
-def backtest_scores(hist: DataFrame, n_months: int, backtest: int) -> dict[str, float]:
-    """Total absolute error per forecaster over the last ``backtest`` months of the history."""
-    sums = {}
-    exprs = []
+BASELINE = "mean_12"
+# A forecaster replaces the baseline only when its paired backtest gain has a t statistic of at
+# least this: a one-sided 1% test with a Bonferroni factor for about ten candidates.
+MIN_T = 3.1
+
+
+def backtest_scores(hist: DataFrame, n_months: int, backtest: int) -> dict[str, tuple[float, float]]:
+    """Per forecaster: total absolute error over the last ``backtest`` months of the history,
+    and the t statistic of its per-(product, month) error gain over the baseline.
+
+    Only a handful of sums per forecaster reach the driver.
+    """
+    names = None
+    gains = {}
+    errs = {}
     for t in range(n_months - backtest, n_months):
         past = F.slice("h", 1, t)
         actual = F.element_at("h", t + 1)
-        for name, f in forecasters(past, t, 1).items():
-            exprs.append((name, F.abs(f - actual)))
-    names = sorted({n for n, _ in exprs})
-    # Per-product error sums, then one global sum per forecaster.
-    agg = hist.select(*[sum((e for n, e in exprs if n == name), F.lit(0.0)).alias(name) for name in names])
-    row = agg.agg(*[F.sum(n).alias(n) for n in names]).first()
-    for n in names:
-        sums[n] = float(row[n] or 0.0)
-    return sums
+        fs = forecasters(past, t, 1)
+        names = names or sorted(fs)
+        base = F.abs(fs[BASELINE] - actual)
+        for name in names:
+            e = F.abs(fs[name] - actual)
+            errs.setdefault(name, []).append(e)
+            gains.setdefault(name, []).append(base - e)
+    cols = []
+    for name in names:
+        cols.append(sum(errs[name][1:], errs[name][0]).alias(f"e_{name}"))
+        cols.append(sum(gains[name][1:], gains[name][0]).alias(f"g_{name}"))
+        cols.append(sum((g * g for g in gains[name][1:]), gains[name][0] * gains[name][0]).alias(f"q_{name}"))
+    per_product = hist.select(*cols)
+    row = per_product.agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in per_product.columns]
+    ).first()
+    pairs = float(row["n"] or 0) * backtest
+    out = {}
+    for name in names:
+        total = float(row[f"e_{name}"] or 0.0)
+        g, q = float(row[f"g_{name}"] or 0.0), float(row[f"q_{name}"] or 0.0)
+        if pairs > 1:
+            mean = g / pairs
+            var = max(q / pairs - mean * mean, 0.0) * pairs / (pairs - 1)
+            t_stat = mean / math.sqrt(var / pairs) if var > 0 else (math.inf if mean > 0 else 0.0)
+        else:
+            t_stat = 0.0
+        out[name] = (total, t_stat)
+    return out
+
+
+def choose_forecaster(scores: dict[str, tuple[float, float]]) -> str:
+    """The lowest-error forecaster among those that beat the baseline significantly, else the baseline."""
+    better = [n for n, (_, t) in scores.items() if n == BASELINE or t >= MIN_T]
+    return min(better, key=lambda n: (scores[n][0], n))
 
 
 def demand_forecast(
@@ -118,7 +158,7 @@ def demand_forecast(
             "h", F.coalesce("h", F.array_repeat(F.lit(0.0), history_months))
         )
     scores = backtest_scores(hist, history_months, backtest)
-    best = min(scores, key=lambda k: (scores[k], k))
+    best = choose_forecaster(scores)
     rows = []
     for h in range(1, horizons + 1):
         target = month_calendar(_add_months(train_until, h), 1)[0]

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stockwise import jobs
 from stockwise.operators.demand import counted_lines
 
 
-def test_forecast_beats_twelve_month_mean_on_december(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_forecast_beats_twelve_month_mean_on_december(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     f = jobs.demand_forecast(spark, sf)
     assert f.filter(F.col("forecast") < 0).count() == 0
     parts = jobs._parts(spark, sf)
