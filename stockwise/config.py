@@ -61,7 +61,3 @@ class ReportConfig:
 
     def replace(self, **changes) -> "ReportConfig":
         return dataclasses.replace(self, **changes)
-
-
-def default_config(**changes) -> ReportConfig:
-    return ReportConfig(as_of=REPORT_DATE, **changes)

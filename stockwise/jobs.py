@@ -47,7 +47,6 @@ from stockwise.plans.report import (
     product_grain_report as grain_report_op,
     product_position as product_position_op,
     replenishment_report as report_op,
-    report_columns,
 )
 from stockwise.session import new_table_path, store_root
 from stockwise.sources import exports as ex

@@ -167,14 +167,3 @@ def cumulative_share(
 def add_abc_classes(df: DataFrame, presets: tuple[tuple[str, str], ...], share: str = "share") -> DataFrame:
     """One class column per (name, preset) from the same share."""
     return df.withColumns({name: abc_class(share, preset) for name, preset in presets})
-
-
-def row_positions(
-    df: DataFrame,
-    order: list[Column],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
-    """Add ``position``: 1, 2, 3... in ``order`` over all rows."""
-    r = running_totals(df, order, None, (), rows_per_bucket, max_buckets)
-    return r.withColumnRenamed("_position", "position").drop("_running", "_total")

@@ -34,7 +34,7 @@ from stockwise.operators.inventory import (
     stock_brands,
     stock_snapshot,
 )
-from stockwise.operators.joins import key_universe, left_join, resolve_brand
+from stockwise.operators.joins import key_universe, left_join
 from stockwise.operators.measures import add_measures
 from stockwise.operators.ranking import ROWS_PER_BUCKET, add_abc_classes, cumulative_share
 from stockwise.session import materialize
@@ -137,9 +137,6 @@ class ReportParts:
         demand_keys = self.sales_summary.filter("_counted")
         return key_universe([self.stock_rows, demand_keys, self.lines, keyed(self.t.lots)], self.by)
 
-    def brands(self) -> DataFrame:
-        return resolve_brand(self.universe, self.sales_brands, self.stock_brands, self.by)
-
 
 def _fill_position(df: DataFrame, cfg: ReportConfig) -> DataFrame:
     months = {month_column(m): F.coalesce(F.col(month_column(m)), F.lit(0)).cast("bigint") for m in cfg.window}

@@ -67,8 +67,8 @@ HEADER_MAP = {
         "Data Última Compra": "last_purchase_date",
     },
 }
-# Further headers read when present: ordered quantity of order lines.
-EXTRA_HEADERS = {"orders": {"Qtde Pedida": "ordered_qty"}}
+# Header of the ordered quantity on order lines, read when present.
+ORDERED_QTY_HEADER = "Qtde Pedida"
 
 # Headers a file must carry to pass validation, in reporting order.
 REQUIRED_HEADERS = {
@@ -336,7 +336,7 @@ def ingest_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         _field(h["product_name"]).alias("product_name"),
         _field(h["status"]).alias("status"),
         transit_flag(_field(h["in_transit"])).alias("in_transit"),
-        lenient_int(_field("Qtde Pedida")).alias("ordered_qty"),
+        lenient_int(_field(ORDERED_QTY_HEADER)).alias("ordered_qty"),
     )
     return rows, q
 
