@@ -154,8 +154,9 @@ order_universe AS (
 """
 
 
-def _with(body: str) -> str:
-    return f"WITH {_BASE.strip()}\n{body.strip()}\n"
+def _with(body: str, recursive: bool = False) -> str:
+    head = "WITH RECURSIVE" if recursive else "WITH"
+    return f"{head} {_BASE.strip()}\n{body.strip()}\n"
 
 
 def _measures(src: str) -> str:
@@ -1034,3 +1035,42 @@ SELECT folder, {_REPORT_COLS} FROM (SELECT *, {_classes()} FROM ranked)
 
 
 REPLENISHMENT_REPORT_BY_FOLDER_SQL = _EXPORT_BASE + _folder_report()
+
+
+# --- smoothing, top products, merged columns ---------------------------------------------------
+
+SMOOTHED_DEMAND_SQL = _with(
+    f"""
+, hist AS (
+  SELECT k.product_code, CAST(m.month AS DATE) AS month,
+         CAST(date_diff('month', DATE '{_HISTORY[0]}', CAST(m.month AS DATE)) AS INTEGER) AS idx,
+         CAST(coalesce(sum(c.qty), 0) AS BIGINT) AS qty
+  FROM demand k
+  CROSS JOIN (SELECT unnest(generate_series(DATE '{_HISTORY[0]}', DATE '{_HISTORY[-1]}', INTERVAL 1 MONTH)) AS month) m
+  LEFT JOIN counted c ON c.product_code = k.product_code AND c.month = CAST(m.month AS DATE)
+  GROUP BY k.product_code, m.month),
+rec AS (
+  SELECT product_code, idx, month, qty, CAST(qty AS DOUBLE) AS level FROM hist WHERE idx = 0
+  UNION ALL
+  SELECT h.product_code, h.idx, h.month, h.qty, 0.3 * CAST(h.qty AS DOUBLE) + 0.7 * r.level
+  FROM rec r JOIN hist h ON h.product_code = r.product_code AND h.idx = r.idx + 1)
+SELECT product_code, month, qty, level FROM rec
+""",
+    recursive=True,
+)
+
+APPROX_TOP_PRODUCTS_SQL = _with(
+    "SELECT product_code, total_qty AS est_qty FROM demand_m ORDER BY total_qty DESC, product_code LIMIT 20"
+)
+
+COALESCE_CONFLICTS_SQL = _with(
+    """
+, stock_first AS (
+  SELECT product_code, first(product_name ORDER BY src_order) AS product_name, first(brand ORDER BY src_order) AS brand
+  FROM stock WHERE product_code IS NOT NULL GROUP BY product_code)
+SELECT u.product_code, s.product_name, coalesce(s.brand, l.brand) AS brand
+FROM universe u
+LEFT JOIN stock_first s ON s.product_code = u.product_code
+LEFT JOIN lot_sum l ON l.product_code = u.product_code
+"""
+)
