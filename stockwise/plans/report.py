@@ -164,7 +164,13 @@ def line_positions(parts: ReportParts) -> DataFrame:
     stock_brand) besides the report columns.
     """
     by = parts.by
-    p = left_join(parts.universe, parts.stock_rows, by)
+    key = [*by, "product_code"]
+    # Stock rows plus one empty row per key without stock: the same rows as universe LEFT JOIN
+    # stock, without a join whose build side could hold one product's many stock rows.
+    stock_keys = parts.stock_rows.select(*key).distinct()
+    no_stock = parts.universe.join(stock_keys, key, "left_anti")
+    p = parts.stock_rows.unionByName(no_stock, allowMissingColumns=True)
+    # A product with many stock rows is now on the streamed side, which adaptive execution splits.
     p = left_join(p, parts.lines, by)
     # Sales brands x stock brands, each empty side one null: the brand combinations of resolve_brand.
     p = left_join(p, parts.sales_brands.withColumnRenamed("brand", "sales_brand"), by)
