@@ -33,6 +33,7 @@ from stockwise.operators.joins import (
     coalesce_conflicts as coalesce_op,
     join_open_orders as join_open_orders_op,
     join_stock_sales as join_stock_sales_op,
+    key_universe,
     left_join,
     resolve_brand as resolve_brand_op,
 )
@@ -242,9 +243,8 @@ def join_stock_sales(spark, tables_dir):
 
 
 def _order_universe(p: ReportParts) -> DataFrame:
-    from stockwise.operators.joins import key_universe
-
-    return key_universe([p.stock_rows, p.demand, p.lines])
+    """Keys of stock rows, the demand pivot and open lines (lots do not add rows here)."""
+    return key_universe([p.stock_rows, p.sales_summary.filter("_counted"), p.lines])
 
 
 def join_open_orders(spark, tables_dir):

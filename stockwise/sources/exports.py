@@ -263,6 +263,25 @@ def validate_inputs(lines: DataFrame) -> DataFrame:
     )
 
 
+def require_passing(validation: DataFrame, folder: str) -> None:
+    """Raise a clear error when ``folder``'s sales or stock file does not pass validation.
+
+    Only the folder's (at most four) validation rows reach the driver.
+    """
+    rows = validation.filter((F.col("folder") == folder) & F.col("source").isin(*REQUIRED_SOURCES)).collect()
+    problems = []
+    for src in REQUIRED_SOURCES:
+        row = next((r for r in rows if r.source == src), None)
+        if row is None or not row.present:
+            problems.append(f"{src} file {SOURCE_FILES[src]} is missing")
+        elif row.data_rows == 0:
+            problems.append(f"{src} file {SOURCE_FILES[src]} holds no data lines")
+        elif row.missing:
+            problems.append(f"{src} file {SOURCE_FILES[src]} lacks columns {', '.join(row.missing)}")
+    if problems:
+        raise ValueError(f"folder {folder!r} cannot be reported: " + "; ".join(problems))
+
+
 def passing_folders(validation: DataFrame) -> DataFrame:
     """Folders whose required sources all pass."""
     req = validation.filter(F.col("source").isin(*REQUIRED_SOURCES))

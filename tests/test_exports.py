@@ -125,3 +125,16 @@ def test_read_export_files_from_disk(spark, tmp_path):
     r = stock.collect()[0]
     assert (r.product_code, r.on_hand, r.inactive, r.product_name) == ("A1", 3, False, "ALFA")
     assert os.path.exists(folder)
+
+
+def test_require_passing_fails_clearly(spark):
+    import pytest
+
+    v = ex.validate_inputs(lines_df(spark))
+    ex.require_passing(v, "f1")
+    with pytest.raises(ValueError, match="holds no data lines"):
+        ex.require_passing(v, "f2")
+    with pytest.raises(ValueError, match="lacks columns Qtde Disponível"):
+        ex.require_passing(v, "f3")
+    with pytest.raises(ValueError, match="is missing"):
+        ex.require_passing(v, "nowhere")
