@@ -49,7 +49,7 @@ from stockwise.plans.report import (
     product_position as product_position_op,
     replenishment_report as report_op,
 )
-from stockwise.session import new_table_path, store_root
+from stockwise.session import materialize, new_table_path, store_root
 from stockwise.sources import exports as ex
 from stockwise.sources import store
 from stockwise.sources.tables import Sources, read_table
@@ -545,13 +545,17 @@ def folder_reports(lines: DataFrame, cfg: ReportConfig) -> tuple[DataFrame, Data
     Returns (report rows with folder, validation table, quarantine counts).
     """
     validation = ex.validate_inputs(lines)
-    ok = ex.passing_folders(validation)
+    ok = materialize(ex.passing_folders(validation))
     sales, stock, orders, lots, quarantine = ex.typed_from_exports(lines, cfg.open_statuses)
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(ok, ["folder"], "left_semi")
 
-    typed = Typed(keep(sales), keep(stock), keep(orders), keep(lots), by=("folder",))
+    # Stock, order and lot rows feed several branches of the report; parse each file once.
+    # Sales reach the report only through its (product, brand) summary, which is staged itself.
+    typed = Typed(
+        keep(sales), materialize(keep(stock)), materialize(keep(orders)), materialize(keep(lots)), by=("folder",)
+    )
     return report_op(ReportParts(typed, cfg)), validation, quarantine
 
 
