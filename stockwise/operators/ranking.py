@@ -33,7 +33,9 @@ from stockwise.functions import abc_class
 SORT_KEY = "_sort_key"
 BUCKET = "_bucket"
 # Rows per bucket at which the operator starts splitting; below it one bucket holds everything.
+# A session can change it with the setting below.
 ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET_CONF = "stockwise.rowsPerBucket"
 # Upper bound on the number of buckets (and so on the size of the offset table).
 MAX_BUCKETS = 512
 # Sampled keys per bucket when choosing bounds.
@@ -89,7 +91,7 @@ def running_totals(
     order: list[Column],
     measure: str | None,
     partition_by: tuple[str, ...] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``_running`` (running sum of ``measure`` in ``order``, current row included),
@@ -100,6 +102,8 @@ def running_totals(
     columns) for deterministic results. With ``measure=None`` only
     ``_position`` is meaningful and ``_running``/``_total`` count rows.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     m = F.col(measure) if measure else F.lit(1).cast("bigint")
     key = F.struct(*[F.col(p) for p in partition_by], *order)
     keyed = df.withColumn(SORT_KEY, key).withColumn("_m", m)
@@ -153,7 +157,7 @@ def cumulative_share(
     order: list[Column],
     measure: str,
     partition_by: tuple[str, ...] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``share``: running ``measure`` over the partition total, null when the total is 0."""

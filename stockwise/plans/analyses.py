@@ -14,7 +14,7 @@ from stockwise.operators.demand import add_window_measures, counted_lines, last_
 from stockwise.operators.inventory import keyed
 from stockwise.operators.joins import join_stock_sales, left_join
 from stockwise.operators.measures import buy_signal, cover_months, reorder_quantity
-from stockwise.operators.ranking import ROWS_PER_BUCKET, cumulative_share, running_totals
+from stockwise.operators.ranking import cumulative_share, running_totals
 from stockwise.plans.report import ReportParts, product_grain_positions
 from stockwise.session import materialize
 
@@ -66,14 +66,14 @@ def incoming_by_order_qty(parts: ReportParts) -> DataFrame:
     return p.select(*parts.by, "product_code", "incoming", "balance", "cover_months", "buy", "reorder_qty")
 
 
-def abc_by_brand(grain: DataFrame, preset: str = "marca", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def abc_by_brand(grain: DataFrame, preset: str = "marca", rows_per_bucket: int | None = None) -> DataFrame:
     """ABC classes of products within each brand; the null brand is one partition."""
     g = materialize(grain.select("product_code", "brand", "total_qty"))
     s = cumulative_share(g, [-F.col("total_qty"), F.col("product_code")], "total_qty", ("brand",), rows_per_bucket)
     return s.select("product_code", "brand", "total_qty", "share", abc_class("share", preset).alias("abc_brand"))
 
 
-def abc_by_revenue(parts: ReportParts, preset: str = "marca_valor", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def abc_by_revenue(parts: ReportParts, preset: str = "marca_valor", rows_per_bucket: int | None = None) -> DataFrame:
     """ABC classes by sales value over the report months; repeated lines count every time."""
     months = parts.cfg.window
     lines = counted_lines(parts.t.sales)
@@ -88,7 +88,7 @@ def abc_by_revenue(parts: ReportParts, preset: str = "marca_valor", rows_per_buc
     return s.select(*parts.by, "product_code", "revenue", "share", abc_class("share", preset).alias("abc_value"))
 
 
-def abc_36_months(parts: ReportParts, grain_keys: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def abc_36_months(parts: ReportParts, grain_keys: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """ABC quantity classes ranked on the long history instead of the report months."""
     hist = parts.cfg.history
     d = add_window_measures(product_demand(parts.t.sales, hist, parts.by), hist).select(
@@ -100,7 +100,7 @@ def abc_36_months(parts: ReportParts, grain_keys: DataFrame, rows_per_bucket: in
     return s.select(*parts.by, "product_code", "total_36", "share", abc_class("share", "geral").alias("abc_qty"))
 
 
-def sort_by_demand(report: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def sort_by_demand(report: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Number the line-grain report rows by descending total, with the fixed tie order."""
     cols = ["product_code", "po_number", "in_transit", "brand", "on_hand", "inactive"]
     r = materialize(report.select(*cols, "total_qty"))

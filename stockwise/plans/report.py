@@ -36,7 +36,7 @@ from stockwise.operators.inventory import (
 )
 from stockwise.operators.joins import key_universe, left_join
 from stockwise.operators.measures import add_measures
-from stockwise.operators.ranking import ROWS_PER_BUCKET, add_abc_classes, cumulative_share
+from stockwise.operators.ranking import add_abc_classes, cumulative_share
 from stockwise.session import materialize
 
 POSITION_COLUMNS = (
@@ -192,14 +192,14 @@ def _line_order(cfg: ReportConfig):
 
 
 def with_abc(
-    df: DataFrame, order, cfg: ReportConfig, by: tuple[str, ...], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, order, cfg: ReportConfig, by: tuple[str, ...], rows_per_bucket: int | None = None
 ) -> DataFrame:
     shared = cumulative_share(df, order, "total_qty", by, rows_per_bucket=rows_per_bucket)
     return add_abc_classes(shared, cfg.abc_presets)
 
 
 def replenishment_report(
-    parts: ReportParts, rows_per_bucket: int = ROWS_PER_BUCKET, keep_share: bool = False
+    parts: ReportParts, rows_per_bucket: int | None = None, keep_share: bool = False
 ) -> DataFrame:
     """The line-grain report: position, month columns, means and ABC classes."""
     cfg, by = parts.cfg, parts.by
@@ -241,7 +241,7 @@ def product_grain_positions(parts: ReportParts) -> DataFrame:
 
 
 def product_grain_report(
-    parts: ReportParts, rows_per_bucket: int = ROWS_PER_BUCKET, extra: tuple[str, ...] = ()
+    parts: ReportParts, rows_per_bucket: int | None = None, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """The report with exactly one row per product; ABC ties broken by product_code."""
     cfg, by = parts.cfg, parts.by
@@ -250,7 +250,7 @@ def product_grain_report(
     return ranked.select(*by, *report_columns(cfg), *extra)
 
 
-def build_report(parts: ReportParts, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def build_report(parts: ReportParts, rows_per_bucket: int | None = None) -> DataFrame:
     """The report at the grain the config names: 'line' (default) or 'product'."""
     if parts.cfg.grain == "product":
         return product_grain_report(parts, rows_per_bucket)
