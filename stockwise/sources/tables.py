@@ -46,14 +46,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one or two Parquet row groups is read by one or two
     tasks, and every row-level parse then runs on those cores alone. When the
-    scan has fewer splits than the default parallelism the rows are dealt
-    round-robin over that many partitions first. Large tables have far more
-    splits than cores and are left as they are, so no full shuffle is added
-    where the data is big.
+    scan has fewer splits than the default parallelism the rows are hashed on
+    their unique ``src_order`` over that many partitions first (deterministic
+    on retry, with no sort, unlike a round-robin deal). Large tables have far
+    more splits than cores and are left as they are, so no full shuffle is
+    added where the data is big.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "src_order") if "src_order" in df.columns else df.repartition(cores)
     return df
 
 
