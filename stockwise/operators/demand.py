@@ -37,19 +37,26 @@ def monthly_demand(sales_t: DataFrame, by: Scope = ()) -> DataFrame:
     )
 
 
+def month_sum_sql(months: list[dt.date], qty: str = "qty", month: str = "month", cond: str = "true") -> list[str]:
+    """SQL for one zero-filled conditional sum per month, named after the month.
+
+    Written as SQL text so a wide month list costs one expression parse each,
+    not a chain of Column calls.
+    """
+    return [
+        f"CAST(coalesce(sum(CASE WHEN {cond} AND {month} = DATE'{m.isoformat()}' THEN {qty} END), 0) AS BIGINT) "
+        f"AS {month_column(m)}"
+        for m in months
+    ]
+
+
 def product_demand(sales_t: DataFrame, months: list[dt.date], by: Scope = ()) -> DataFrame:
     """One row per product with any counted line, in any month; one zero-filled column per month.
 
     Lines outside ``months`` still make the product appear, with zeros.
     """
     lines = counted_lines(sales_t)
-    cols = [
-        F.coalesce(F.sum(F.when(F.col("month") == F.lit(m), F.col("qty"))), F.lit(0)).cast("bigint").alias(
-            month_column(m)
-        )
-        for m in months
-    ]
-    return lines.groupBy(*by, "product_code").agg(*cols)
+    return lines.groupBy(*by, "product_code").agg(*[F.expr(e) for e in month_sum_sql(months)])
 
 
 def add_window_measures(demand: DataFrame, months: list[dt.date]) -> DataFrame:
@@ -59,12 +66,11 @@ def add_window_measures(demand: DataFrame, months: list[dt.date]) -> DataFrame:
     truncated toward zero, and null when no month is positive.
     """
     names = [month_column(m) for m in months]
-    total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
-    pos_sum = sum((F.greatest(F.col(n), F.lit(0)) for n in names[1:]), F.greatest(F.col(names[0]), F.lit(0)))
-    pos_cnt = sum((F.when(F.col(n) > 0, 1).otherwise(0) for n in names[1:]), F.when(F.col(names[0]) > 0, 1).otherwise(0))
-    return demand.withColumn("total_qty", total.cast("bigint")).withColumn(
-        "active_month_avg", F.when(pos_cnt > 0, (pos_sum / pos_cnt).cast("bigint"))
-    )
+    total = " + ".join(names)
+    pos_sum = " + ".join(f"greatest({n}, 0)" for n in names)
+    pos_cnt = " + ".join(f"CASE WHEN {n} > 0 THEN 1 ELSE 0 END" for n in names)
+    avg = f"CASE WHEN ({pos_cnt}) > 0 THEN CAST(({pos_sum}) / ({pos_cnt}) AS BIGINT) END"
+    return demand.select("*", F.expr(f"CAST({total} AS BIGINT)").alias("total_qty"), F.expr(avg).alias("active_month_avg"))
 
 
 def demand_pivot(sales_t: DataFrame, months: list[dt.date], by: Scope = ()) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockwise.config import ReportConfig
 from stockwise.functions import month_column, month_start
-from stockwise.operators.demand import add_window_measures
+from stockwise.operators.demand import add_window_measures, month_sum_sql
 from stockwise.operators.inventory import (
     Typed,
     keyed,
@@ -85,13 +85,11 @@ class ReportParts:
         report, as map-side partial sums. It is materialised because the
         report reads it through several branches.
         """
-        lines = keyed(self.t.sales)
-        counted = F.col("invoice_date").isNotNull()
-        month = month_start("invoice_date")
-        sums = [
-            F.sum(F.when(counted & (month == F.lit(m)), F.col("qty"))).alias(month_column(m)) for m in self.cfg.window
-        ]
-        agg = lines.groupBy(*self.by, "product_code", "brand").agg(F.bool_or(counted).alias("_counted"), *sums)
+        lines = keyed(self.t.sales).withColumn("_month", month_start("invoice_date"))
+        sums = [F.expr(e) for e in month_sum_sql(self.cfg.window, month="_month", cond="invoice_date IS NOT NULL")]
+        agg = lines.groupBy(*self.by, "product_code", "brand").agg(
+            F.bool_or(F.col("invoice_date").isNotNull()).alias("_counted"), *sums
+        )
         return materialize(agg)
 
     @cached_property
@@ -102,7 +100,7 @@ class ReportParts:
             self.sales_summary.groupBy(*self.by, "product_code")
             .agg(
                 F.bool_or("_counted").alias("_counted"),
-                *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names],
+                *[F.expr(f"CAST(coalesce(sum({n}), 0) AS BIGINT) AS {n}") for n in names],
             )
             .filter("_counted")
             .drop("_counted")
@@ -139,7 +137,7 @@ class ReportParts:
 
 
 def _fill_position(df: DataFrame, cfg: ReportConfig) -> DataFrame:
-    months = {month_column(m): F.coalesce(F.col(month_column(m)), F.lit(0)).cast("bigint") for m in cfg.window}
+    months = {month_column(m): F.expr(f"CAST(coalesce({month_column(m)}, 0) AS BIGINT)") for m in cfg.window}
     filled = df.withColumns(
         {
             "on_hand": F.coalesce("on_hand", F.lit(0)).cast("bigint"),
