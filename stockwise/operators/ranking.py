@@ -5,7 +5,7 @@ goes to one task. ``running_totals`` instead splits the rows into ordered
 buckets whose bounds are sampled once and inlined as literals, so:
 
 1. each row gets its bucket from a binary search over the bounds (a few
-   comparisons, no join);
+   comparisons against one constant array, no join);
 2. per-bucket sums and counts form a tiny table; a prefix over it gives each
    bucket's offset;
 3. a window partitioned by bucket adds the running sum inside the bucket.
@@ -53,16 +53,24 @@ def _literal(value, dtype: T.DataType) -> Column:
 
 
 def _bucket_expr(key: Column, bounds: list, dtype: T.DataType) -> Column:
-    """Index of the bucket holding ``key``: bucket i covers [bounds[i-1], bounds[i])."""
-    lits = [_literal(b, dtype) for b in bounds]
+    """Index of the bucket holding ``key``: bucket i covers [bounds[i-1], bounds[i]).
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < lits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(bounds))
+    A binary search over the bounds, held as one constant array: ``aggregate``
+    runs log2(len(bounds)) halving steps per row, and the expression stays the
+    same small size however many buckets there are.
+    """
+    arr = F.array(*[_literal(b, dtype) for b in bounds])
+    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
+    init = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi + 1) / 2).cast("int")
+        right = F.struct(mid.alias("lo"), hi.alias("hi"))
+        left = F.struct(lo.alias("lo"), (mid - 1).alias("hi"))
+        return F.when(lo < hi, F.when(key >= F.element_at(arr, mid), right).otherwise(left)).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
 def sample_bounds(df: DataFrame, key: Column, rows_per_bucket: int, max_buckets: int, seed: int = 17) -> list:
