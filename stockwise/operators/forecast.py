@@ -8,7 +8,7 @@ blend and exponential smoothing. Every forecaster is scored on the last
 The twelve-month mean is the default; a forecaster whose per-(product, month)
 error gain over it is significant (paired t statistic at least ``MIN_T``) may
 replace it, and the one with the least total absolute error among those wins.
-Only a few sums per forecaster reach the driver; all per-product work is in
+Only a few sums per forecaster reach the Spark driver; all per-product work is in
 the JVM over the product-keyed aggregate.
 """
 
@@ -91,7 +91,7 @@ def backtest_scores(hist: DataFrame, n_months: int, backtest: int) -> dict[str,
     """Per forecaster: total absolute error over the last ``backtest`` months of the history,
     and the t statistic of its per-(product, month) error gain over the baseline.
 
-    Only a handful of sums per forecaster reach the driver.
+    Only a handful of sums per forecaster reach the Spark driver.
     """
     names = None
     gains = {}

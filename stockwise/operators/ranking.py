@@ -76,7 +76,7 @@ def _bucket_expr(key: Column, bounds: list, dtype: T.DataType) -> Column:
 def sample_bounds(df: DataFrame, key: Column, rows_per_bucket: int, max_buckets: int, seed: int = 17) -> list:
     """Bucket bounds for ``key``: at most ``max_buckets - 1`` sorted, distinct sampled keys.
 
-    Only a bounded sample (about ``SAMPLES_PER_BUCKET`` keys per bucket) reaches the driver.
+    Only a bounded sample (about ``SAMPLES_PER_BUCKET`` keys per bucket) reaches the Spark driver.
     """
     n = df.count()
     buckets = min(max_buckets, math.ceil(n / rows_per_bucket)) if n else 1

@@ -266,7 +266,7 @@ def validate_inputs(lines: DataFrame) -> DataFrame:
 def require_passing(validation: DataFrame, folder: str) -> None:
     """Raise a clear error when ``folder``'s sales or stock file does not pass validation.
 
-    Only the folder's (at most four) validation rows reach the driver.
+    Only the folder's (at most four) validation rows reach the Spark driver.
     """
     rows = validation.filter((F.col("folder") == folder) & F.col("source").isin(*REQUIRED_SOURCES)).collect()
     problems = []

@@ -81,3 +81,12 @@ def test_zero_total_share_is_null(spark):
     df = spark.createDataFrame([(1, "A", 2), (2, "B", -2)], "id long, code string, qty long")
     out = cumulative_share(df, [-F.col("qty"), F.col("code")], "qty").collect()
     assert all(r.share is None for r in out)
+
+
+def test_maximum_bucket_count_runs_and_agrees(spark):
+    rows = _rows(3000, seed=11)
+    df = _df(spark, rows)
+    order = [-F.col("qty"), F.col("code"), F.col("brand"), F.col("id")]
+    many = {r.id: (r._running, r._position) for r in running_totals(df, order, "qty", rows_per_bucket=5).collect()}
+    one = {r.id: (r._running, r._position) for r in running_totals(df, order, "qty", rows_per_bucket=10**9).collect()}
+    assert many == one
