@@ -19,6 +19,8 @@ FOLDERS = ("odd", "sf0.01")
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables under the test data folder")
     if not hasattr(jobs, name):
         pytest.skip(f"{name} runs through a stream driver")
     df = getattr(jobs, name)(spark, tables)
