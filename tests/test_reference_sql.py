@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables under the test data folder")
     if not hasattr(jobs, name):
-        pytest.skip(f"{name} runs through a stream driver")
+        pytest.skip(f"{name} is a streaming job with no batch entry point")
     df = getattr(jobs, name)(spark, tables)
     con = duck(tables)
     a = rows_of_spark(df, 6)
