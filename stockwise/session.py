@@ -15,10 +15,15 @@ STORE_CONF = "stockwise.store.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder: the cluster's ``spark.checkpoint.dir``, else the context's.
+
+    The configured folder comes first because it is stable across sessions;
+    the context's own folder is a fresh subfolder per application.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
