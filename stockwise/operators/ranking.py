@@ -117,9 +117,18 @@ def running_totals(
     keyed = df.withColumn(SORT_KEY, key).withColumn("_m", m)
     key_type = keyed.schema[SORT_KEY].dataType
     bounds = sample_bounds(keyed, F.col(SORT_KEY), rows_per_bucket, max_buckets)
-    keyed = keyed.withColumn(BUCKET, _bucket_expr(F.col(SORT_KEY), bounds, key_type) if bounds else F.lit(0))
-
     parts = [F.col(p) for p in partition_by]
+    if not bounds:
+        # Few rows (at most rows_per_bucket): one bucket, so no offsets and no join.
+        inside = Window.partitionBy(*parts).orderBy(SORT_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.select(
+            *df.columns,
+            F.sum("_m").over(inside).alias("_running"),
+            F.sum("_m").over(Window.partitionBy(*parts)).alias("_total"),
+            F.row_number().over(inside).cast("bigint").alias("_position"),
+        )
+    keyed = keyed.withColumn(BUCKET, _bucket_expr(F.col(SORT_KEY), bounds, key_type))
+
     sums = keyed.groupBy(*partition_by, BUCKET).agg(
         F.sum("_m").alias("_bsum"), F.count(F.lit(1)).alias("_bcount")
     )

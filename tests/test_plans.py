@@ -50,3 +50,11 @@ def test_month_filter_pushes_to_scan(spark, data_root):
     lines = spark.read.parquet(os.path.join(sf, "invoice_lines.parquet"))
     plan = _plan(lines.filter(F.col("src_order") < 10).select("qty"))
     assert "PushedFilters: [IsNotNull(src_order), LessThan(src_order,10)]" in plan
+
+
+def test_no_cross_or_nested_loop_joins(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    for name in ("replenishment_report", "product_grain_report", "abc_curve", "sort_by_demand", "abc_by_brand",
+                 "replenishment_report_by_folder", "validate_inputs", "demand_history_36"):
+        plan = _plan(getattr(jobs, name)(spark, sf))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
