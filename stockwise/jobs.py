@@ -428,12 +428,12 @@ def buy_list(spark, tables_dir):
 
 
 def stockout_buy_list(spark, tables_dir):
-    return an.stockout_buy_list(grain_report_op(_parts(spark, tables_dir)))
+    return an.stockout_buy_list(product_grain_positions(_parts(spark, tables_dir)))
 
 
 def dead_stock(spark, tables_dir):
     p = _parts(spark, tables_dir)
-    return an.dead_stock(p, grain_report_op(p))
+    return an.dead_stock(p, product_grain_positions(p))
 
 
 def inactive_with_demand(spark, tables_dir):
@@ -445,7 +445,7 @@ def incoming_by_order_qty(spark, tables_dir):
 
 
 def abc_by_brand(spark, tables_dir):
-    return an.abc_by_brand(grain_report_op(_parts(spark, tables_dir)))
+    return an.abc_by_brand(product_grain_positions(_parts(spark, tables_dir)))
 
 
 def abc_by_revenue(spark, tables_dir):
