@@ -567,6 +567,8 @@ def replenishment_report_by_folder(spark, tables_dir, as_of: dt.date = REPORT_DA
     root = store_root(spark)
     store.write_run(validation, f"{root}/folder_validation", run)
     store.write_run(quarantine, f"{root}/folder_quarantine", run)
-    store.write_run(report, f"{root}/folder_reports", run, partition_by=("folder",))
+    # One run partition holds every folder's report, so rewriting a run replaces all of its
+    # folders, including ones the new input no longer has; rows are clustered by folder.
+    store.write_run(report.sortWithinPartitions("folder"), f"{root}/folder_reports", run)
     return store.read_run(spark, f"{root}/folder_reports", run, report.schema).drop(store.RUN_COLUMN)
 

@@ -176,13 +176,41 @@ def cumulative_share(
     partition_by: tuple[str, ...] = (),
     rows_per_bucket: int | None = None,
     max_buckets: int = MAX_BUCKETS,
+    measure_leads: bool = False,
 ) -> DataFrame:
-    """Add ``share``: running ``measure`` over the partition total, null when the total is 0."""
-    r = running_totals(df, order, measure, partition_by, rows_per_bucket, max_buckets)
-    share = F.when(
-        F.col("_total") != 0, F.col("_running").cast("double") / F.col("_total").cast("double")
-    )
-    return r.withColumn("share", share).drop("_running", "_total", "_position")
+    """Add ``share``: running ``measure`` over the partition total, null when the total is 0.
+
+    With ``measure_leads`` (the order starts with the measure, descending) rows
+    whose measure is 0 skip the ordered windows: they all follow the positive
+    rows and precede the negative ones, so each one's running sum is the sum of
+    the positive measures of its partition. Products that never sell can be
+    most of a catalog, and none of them is sorted.
+    """
+    if not measure_leads:
+        r = running_totals(df, order, measure, partition_by, rows_per_bucket, max_buckets)
+        return r.withColumn("share", _share(F.col("_running"), F.col("_total"))).drop("_running", "_total", "_position")
+    m = F.col(measure)
+    zero_rows = df.filter(m == 0)
+    other = df.filter(m.isNull() | (m != 0))
+    r = running_totals(other, order, measure, partition_by, rows_per_bucket, max_buckets)
+    ranked = r.withColumn("share", _share(F.col("_running"), F.col("_total"))).drop("_running", "_total", "_position")
+    positive = F.sum(F.when(m > 0, m))
+    if partition_by:
+        stats = other.groupBy(*partition_by).agg(positive.alias("_p"), F.sum(m).alias("_t"))
+        stats = stats.select(*[F.col(p).alias(f"_s_{p}") for p in partition_by], "_p", "_t")
+        cond = [zero_rows[p].eqNullSafe(stats[f"_s_{p}"]) for p in partition_by]
+        z = zero_rows.join(stats, cond, "left")
+        z = z.select(*df.columns, _share(F.coalesce("_p", F.lit(0)), F.col("_t")).alias("share"))
+    else:
+        # Two scalars per report reach the Spark driver.
+        p, t = other.agg(positive, F.sum(m)).first()
+        value = float(p or 0) / float(t) if t else None
+        z = zero_rows.withColumn("share", F.lit(value).cast("double"))
+    return ranked.unionByName(z)
+
+
+def _share(running: Column, total: Column) -> Column:
+    return F.when(total != 0, running.cast("double") / total.cast("double"))
 
 
 def add_abc_classes(df: DataFrame, presets: tuple[tuple[str, str], ...], share: str = "share") -> DataFrame:

@@ -69,7 +69,9 @@ def incoming_by_order_qty(parts: ReportParts) -> DataFrame:
 def abc_by_brand(grain: DataFrame, preset: str = "marca", rows_per_bucket: int | None = None) -> DataFrame:
     """ABC classes of products within each brand; the null brand is one partition."""
     g = materialize(grain.select("product_code", "brand", "total_qty"))
-    s = cumulative_share(g, [-F.col("total_qty"), F.col("product_code")], "total_qty", ("brand",), rows_per_bucket)
+    s = cumulative_share(
+        g, [-F.col("total_qty"), F.col("product_code")], "total_qty", ("brand",), rows_per_bucket, measure_leads=True
+    )
     return s.select("product_code", "brand", "total_qty", "share", abc_class("share", preset).alias("abc_brand"))
 
 
@@ -84,7 +86,9 @@ def abc_by_revenue(parts: ReportParts, preset: str = "marca_valor", rows_per_buc
         ).alias("revenue")
     )
     rev = materialize(rev.withColumn("revenue", F.col("revenue").cast("decimal(18,2)")))
-    s = cumulative_share(rev, [-F.col("revenue"), F.col("product_code")], "revenue", parts.by, rows_per_bucket)
+    s = cumulative_share(
+        rev, [-F.col("revenue"), F.col("product_code")], "revenue", parts.by, rows_per_bucket, measure_leads=True
+    )
     return s.select(*parts.by, "product_code", "revenue", "share", abc_class("share", preset).alias("abc_value"))
 
 
@@ -96,7 +100,9 @@ def abc_36_months(parts: ReportParts, grain_keys: DataFrame, rows_per_bucket: in
     )
     k = left_join(grain_keys.select(*parts.by, "product_code"), d, parts.by)
     k = materialize(k.withColumn("total_36", F.coalesce("total_36", F.lit(0)).cast("bigint")))
-    s = cumulative_share(k, [-F.col("total_36"), F.col("product_code")], "total_36", parts.by, rows_per_bucket)
+    s = cumulative_share(
+        k, [-F.col("total_36"), F.col("product_code")], "total_36", parts.by, rows_per_bucket, measure_leads=True
+    )
     return s.select(*parts.by, "product_code", "total_36", "share", abc_class("share", "geral").alias("abc_qty"))
 
 

@@ -192,7 +192,7 @@ def _line_order(cfg: ReportConfig):
 def with_abc(
     df: DataFrame, order, cfg: ReportConfig, by: tuple[str, ...], rows_per_bucket: int | None = None
 ) -> DataFrame:
-    shared = cumulative_share(df, order, "total_qty", by, rows_per_bucket=rows_per_bucket)
+    shared = cumulative_share(df, order, "total_qty", by, rows_per_bucket=rows_per_bucket, measure_leads=True)
     return add_abc_classes(shared, cfg.abc_presets)
 
 

@@ -90,3 +90,14 @@ def test_maximum_bucket_count_runs_and_agrees(spark):
     many = {r.id: (r._running, r._position) for r in running_totals(df, order, "qty", rows_per_bucket=5).collect()}
     one = {r.id: (r._running, r._position) for r in running_totals(df, order, "qty", rows_per_bucket=10**9).collect()}
     assert many == one
+
+
+def test_zero_shortcut_equals_full_ordering(spark):
+    rows = _rows(900, seed=21)
+    df = _df(spark, rows)
+    order = [-F.col("qty"), F.col("code"), F.col("id")]
+    for part in ((), ("brand",)):
+        for rpb in (10**9, 25):
+            a = {r.id: r.share for r in cumulative_share(df, order, "qty", part, rpb).collect()}
+            b = {r.id: r.share for r in cumulative_share(df, order, "qty", part, rpb, measure_leads=True).collect()}
+            assert a == b
