@@ -40,7 +40,7 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     path = f"{root.rstrip('/')}/stockwise-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def store_root(spark: SparkSession) -> str:
