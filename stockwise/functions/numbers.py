@@ -23,10 +23,13 @@ def lenient_int(c: Column | str) -> Column:
     """Integer value of a quantity text, truncated toward zero; anything else is 0.
 
     No locale rules apply: ``1,5`` and ``1d`` are 0 and ``1.234`` is 1. The regex
-    guard matters because Spark's own cast accepts ``1d`` as a double.
+    guard matters because Spark's own cast accepts ``1d`` as a double. Plain
+    decimals are cut at the point, which is exact at any length that fits; only
+    numbers with an exponent go through double precision.
     """
     t = strip_ws(c)
-    value = t.try_cast("double").try_cast("long")
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0).try_cast("long")
+    value = F.when(t.rlike("[eE]"), t.try_cast("double").try_cast("long")).otherwise(whole)
     return F.coalesce(F.when(t.rlike(DECIMAL_NUMBER), value), F.lit(0).cast("long"))
 
 

@@ -65,8 +65,8 @@ def _cfg(as_of: dt.date) -> ReportConfig:
 
 
 def _parts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> ReportParts:
-    s = Sources.load(spark, tables_dir)
-    return ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots), _cfg(as_of))
+    s, cfg = Sources.load(spark, tables_dir), _cfg(as_of)
+    return ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots, statuses=cfg.open_statuses), cfg)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> Sources:
@@ -360,11 +360,9 @@ def stored_report(spark, tables_dir, as_of: dt.date = REPORT_DATE, run_id: str |
     s = _raw(spark, tables_dir)
     _validate_tables(s)
     _audit(spark, s, run_id)
-    parts = ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots), _cfg(as_of))
-    path = f"{store_root(spark)}/replenishment_report"
-    report = report_op(parts)
-    store.write_run(report, path, run_id)
-    return store.read_run(spark, path, run_id, report.schema)
+    cfg = _cfg(as_of)
+    parts = ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots, statuses=cfg.open_statuses), cfg)
+    return store.write_run(report_op(parts), f"{store_root(spark)}/replenishment_report", run_id)
 
 
 def replenishment_report(spark, tables_dir, as_of: dt.date = REPORT_DATE):
@@ -519,8 +517,7 @@ def _ingest(spark, tables_dir, name: str, fn) -> DataFrame:
     root = store_root(spark)
     run = REPORT_DATE.isoformat()
     store.write_run(quarantine, f"{root}/quarantine_{name}", run)
-    store.write_run(rows, f"{root}/typed_{name}", run)
-    return store.read_run(spark, f"{root}/typed_{name}", run, rows.schema).drop(store.RUN_COLUMN)
+    return store.write_run(rows, f"{root}/typed_{name}", run).drop(store.RUN_COLUMN)
 
 
 def ingest_sales_export(spark, tables_dir):
@@ -567,8 +564,5 @@ def replenishment_report_by_folder(spark, tables_dir, as_of: dt.date = REPORT_DA
     root = store_root(spark)
     store.write_run(validation, f"{root}/folder_validation", run)
     store.write_run(quarantine, f"{root}/folder_quarantine", run)
-    # One run partition holds every folder's report, so rewriting a run replaces all of its
-    # folders, including ones the new input no longer has; rows are clustered by folder.
-    store.write_run(report.sortWithinPartitions("folder"), f"{root}/folder_reports", run)
-    return store.read_run(spark, f"{root}/folder_reports", run, report.schema).drop(store.RUN_COLUMN)
+    return store.write_run(report, f"{root}/folder_reports", run, partition_by=("folder",)).drop(store.RUN_COLUMN)
 

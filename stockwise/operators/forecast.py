@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stockwise.functions import month_calendar
 from stockwise.functions.dates import month_column
 from stockwise.operators.demand import product_demand
+from stockwise.session import materialize
 
 Scope = tuple[str, ...]
 
@@ -52,7 +53,7 @@ def _seasonal_mean(past: Column, n: int, horizon: int) -> Column:
 
 def _ewma(past: Column, alpha: float) -> Column:
     init = F.element_at(past, 1)
-    return F.aggregate(F.slice(past, 2, 1_000_000), init, lambda lv, x: F.lit(alpha) * x + F.lit(1 - alpha) * lv)
+    return F.aggregate(F.slice(past, F.lit(2), F.size(past)), init, lambda lv, x: F.lit(alpha) * x + F.lit(1 - alpha) * lv)
 
 
 def forecasters(past: Column, n_past: int, horizon: int) -> dict[str, Column]:
@@ -152,13 +153,13 @@ def demand_forecast(
     forecast. Returns product_code, month, forecast and the chosen method.
     """
     months = month_calendar(train_until, history_months)
-    hist = history_array(sales_t.filter(F.col("invoice_date") <= F.lit(last_day(train_until))), months, by)
+    hist = materialize(history_array(sales_t.filter(F.col("invoice_date") <= F.lit(last_day(train_until))), months, by))
+    # Scored before products without history join, so that products first sold later change nothing.
+    best = choose_forecaster(backtest_scores(hist, history_months, backtest))
     if keys is not None:
         hist = keys.select(*by, "product_code").join(hist, [*by, "product_code"], "left").withColumn(
             "h", F.coalesce("h", F.array_repeat(F.lit(0.0), history_months))
         )
-    scores = backtest_scores(hist, history_months, backtest)
-    best = choose_forecaster(scores)
     rows = []
     for h in range(1, horizons + 1):
         target = month_calendar(_add_months(train_until, h), 1)[0]

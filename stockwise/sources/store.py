@@ -5,6 +5,9 @@ Plain Parquet, so any Spark deployment can read it back without extra jars.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,31 +17,34 @@ RUN_COLUMN = "run_id"
 VERSION_COLUMN = "version"
 
 
-def write_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Store ``df`` under ``run_id``; writing the same run again replaces only that run.
+def _run_rows(spark: SparkSession, path: str, run_id: str, written: str, schema: T.StructType) -> DataFrame:
+    """Rows of one write. The schema is given so that partition values such as ``007`` keep their types."""
+    df = spark.read.schema(schema).parquet(f"{path}/data/{written}")
+    return df.select(F.lit(run_id).alias(RUN_COLUMN), *schema.fieldNames())
+
+
+def write_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``df`` under ``run_id`` and return the stored rows, with ``run_id`` first.
 
-    Dynamic partition overwrite touches only the partitions present in the
-    written data, so other runs stay as they are.
+    Every write has a folder of its own, and a log names the latest one per run. So
+    a rerun replaces the run as a whole, even by an empty result, and frames that
+    read an earlier write stay readable.
     """
-    out = df.withColumn(RUN_COLUMN, F.lit(run_id))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN, *partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    written = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/data/{written}")
+    entry = spark.createDataFrame([(run_id, written)], f"{RUN_COLUMN} string, written string")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    return _run_rows(spark, path, run_id, written, df.schema)
 
 
 def read_run(spark: SparkSession, path: str, run_id: str, schema: T.StructType) -> DataFrame:
-    """Everything stored for ``run_id``, with ``run_id`` first and the columns of ``schema``.
-
-    The schema is given so that partition values keep their types: without it a
-    run id such as ``2024-12-15`` or a folder such as ``007`` would be read
-    back as a date or a number. The run filter prunes partitions at the scan.
-    """
-    full = T.StructType([T.StructField(RUN_COLUMN, T.StringType()), *schema.fields])
-    df = spark.read.schema(full).parquet(path).filter(F.col(RUN_COLUMN) == run_id)
-    return df.select(RUN_COLUMN, *schema.fieldNames())
+    """What the latest write of ``run_id`` stored, with ``run_id`` first and the columns of ``schema``."""
+    log = spark.read.parquet(f"{path}/log").where(F.col(RUN_COLUMN) == run_id)
+    written = log.agg(F.max("written")).first()[0]
+    if written is None:
+        raise ValueError(f"no run {run_id} is stored in {path}")
+    return _run_rows(spark, path, run_id, written, schema)
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Table names and the columns the engine reads from each.
@@ -37,36 +38,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows are parsed line by line and so profit from spreading a small scan.
-SPREAD_TABLES = ("invoice_lines", "export_lines")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    A table stored as one or two Parquet row groups is read by one or two
-    tasks, and every row-level parse then runs on those cores alone. When the
-    scan has fewer splits than the default parallelism the rows are hashed on
-    their unique ``src_order`` over that many partitions first (deterministic
-    on retry, with no sort, unlike a round-robin deal). Large tables have far
-    more splits than cores and are left as they are, so no full shuffle is
-    added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, "src_order") if "src_order" in df.columns else df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export table from ``folder``, every column as stored."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if name in SPREAD_TABLES else df
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One export table, or an empty one with its columns if ``folder`` lacks it."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        types = {"src_order": "long", "loaded_at": "timestamp"}
+        return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in TABLES[name]))
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The four inputs of a report. Orders and lots may be empty tables."""
+    """The four inputs of a report. A table that is not there is empty; the report itself needs sales and stock."""
 
     sales: DataFrame
     stock: DataFrame
@@ -76,8 +66,8 @@ class Sources:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls(
-            sales=read_table(spark, folder, "invoice_lines"),
-            stock=read_table(spark, folder, "stock_levels"),
-            orders=read_table(spark, folder, "po_lines"),
-            lots=read_table(spark, folder, "stock_lots"),
+            sales=read_or_empty(spark, folder, "invoice_lines"),
+            stock=read_or_empty(spark, folder, "stock_levels"),
+            orders=read_or_empty(spark, folder, "po_lines"),
+            lots=read_or_empty(spark, folder, "stock_lots"),
         )

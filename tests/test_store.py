@@ -30,3 +30,30 @@ def test_merge_inserts_replaces_and_is_idempotent(spark):
     assert sorted(map(tuple, t.collect())) == [("A", 1), ("B", 20), ("C", 3)]
     again = store.merge_into(spark, path, second, ["product_code"])
     assert sorted(map(tuple, again.collect())) == [("A", 1), ("B", 20), ("C", 3)]
+
+
+def test_an_empty_rerun_empties_the_run_and_earlier_frames_stay_readable(spark):
+    path = f"{store_root(spark)}/e_{uuid.uuid4().hex}"
+    rows = spark.createDataFrame([(1, "f1"), (2, "f2")], "k long, folder string")
+    first = store.write_run(rows, path, "r", partition_by=("folder",))
+    second = store.write_run(rows.limit(0), path, "r", partition_by=("folder",))
+    assert second.count() == 0
+    assert store.read_run(spark, path, "r", rows.schema).count() == 0
+    assert sorted(map(tuple, first.collect())) == [("r", 1, "f1"), ("r", 2, "f2")]
+
+
+def test_absent_tables_are_empty(spark, data_root, tmp_path):
+    from stockwise import jobs
+
+    folder = str(tmp_path)
+    spark.read.parquet(f"{data_root}/sf0.001/stock_levels.parquet").write.parquet(f"{folder}/stock_levels.parquet")
+    assert jobs.stock_snapshot(spark, folder).count() > 0
+    assert jobs.open_order_lines(spark, folder).count() == 0
+
+
+def test_whole_numbers_are_exact_beyond_double_precision(spark):
+    from stockwise.functions.numbers import lenient_int
+
+    texts = ["9007199254740993", "0.99999999999999999999", "-3.9", "+5", "1e3", "1,5", "1d"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_int("t")).collect()
+    assert [r[0] for r in got] == [9007199254740993, 0, -3, 5, 1000, 0, 0]
