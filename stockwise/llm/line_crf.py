@@ -9,7 +9,6 @@ logistic curve. With two states, all messages are log-odds, one number per line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -173,16 +172,14 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     repeated, and other columns are ignored.
     """
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = np.zeros(len(frame))
-            for at, texts in slices(frame["text"].tolist()):
-                share = _good_share(model, *line_features(texts))
-                found[at : at + len(texts)] = _sigmoid(model.slope * share + model.shift)
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "score": found})
+    def score(texts: pd.Series) -> pd.Series:
+        found = np.zeros(len(texts))
+        for at, part in slices(texts.tolist()):
+            share = _good_share(model, *line_features(part))
+            found[at : at + len(part)] = _sigmoid(model.slope * share + model.shift)
+        return pd.Series(found)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(score, "doc_id long, score double")
+    return docs.select("doc_id", F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))).alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,12 +134,15 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
     shared = full.where((F.octet_length("html") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull())
     first = shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     refers_to = F.when(F.col("page_id") > F.col("first"), F.col("first"))
-    records = full.join(first, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    # Ids travel as text: pandas turns a column of whole numbers with gaps into floating-point numbers.
+    ids = F.col("page_id").cast("string"), refers_to.cast("string").alias("refers_to")
+    records = full.join(first, "digest", "left").select(ids[0], "url", "html", "digest", ids[1])
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records, held = [], 0
         for frame in frames:
-            for page_id, url, html, digest, target in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
+            for page_id, url, html, digest, target in frame.itertuples(index=False):
+                page_id, target = (None if x is None else int(x) for x in (page_id, target))
                 records.append((page_id, warc_record(page_id, url, html, digest, target)))
                 held += len(html)
                 if held >= archive_bytes:
