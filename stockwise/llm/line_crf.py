@@ -122,7 +122,10 @@ def _good_share(model: LineModel, features: np.ndarray, length: np.ndarray, firs
 
 def fit_line_model(texts: list[str], good: np.ndarray, steps: int = 150, ridge: float = 1e-2) -> LineModel:
     """Weights that make the labelled texts' lines likely, each line taking its text's label."""
-    features, length, first = line_features(texts)
+    parts = [line_features(part) for _, part in slices(texts)]
+    features, length = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+    before = np.cumsum([0, *(len(p[0]) for p in parts)])
+    first = np.concatenate([p[2] + at for p, at in zip(parts, before)])
     lines = np.diff(first, append=len(features))
     label = np.repeat(good.astype(np.float32), lines)
     inner = np.setdiff1d(np.arange(len(features)), first)  # lines with a line before them

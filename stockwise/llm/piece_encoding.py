@@ -112,7 +112,10 @@ class PieceModel:
         return data.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
 
 
-load_model = cache(PieceModel)
+@cache
+def load_model(path: str) -> PieceModel:
+    """The model at ``path``, read once per process."""
+    return PieceModel(path)
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
