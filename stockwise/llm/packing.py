@@ -9,6 +9,7 @@ that are packed independently, so no task sees more than its shard.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import zlib
@@ -33,10 +34,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of base64 tokens and ranks."""
+    """A byte-level BPE tokenizer from a file of base64 tokens and ranks.
+
+    The JSON file of the same name beside it lists the added tokens, which are
+    matched as a whole wherever a text holds them.
+    """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -53,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS,
         for frame in frames:
             rows = []
             for doc_id, text in frame.itertuples(index=False):
-                ids = array("I", encoding.encode_ordinary(text))
+                ids = array("I", encoding.encode(text, allowed_special="all"))
                 ids.append(END_OF_DOCUMENT)
                 cuts = [0, *range(len(ids) % limit or limit, len(ids) + 1, limit)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
