@@ -39,6 +39,17 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key from its first line to the END line that matches. Without one, the key ends with its
+# base64 lines: long ones, then a shorter last one. Lines may be quoted, or joined by a written-out \n.
+_BREAK = r"""(?:[\s>#"',]|\\[nr])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+){0,1000}+-----END \1-----"
+    rf"|(?:{_BREAK}[A-Za-z-]+: [^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{40,}}+)++"
+    rf"""(?:{_BREAK}[A-Za-z0-9+/=]++(?=["',\x20\t\r]*+(?:\n|\\|$)))?+"""
+    r"|)"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -49,7 +60,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     # A run of 32 or more hexadecimal digits; shorter runs cannot hold one.
     Rule("hex", r"[0-9a-f]{32,}", min_length=32),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", base=False),
+    Rule("private_key", PRIVATE_KEY, version=2, base=False),
 )
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,base:boolean>>"
