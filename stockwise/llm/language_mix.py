@@ -57,14 +57,34 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return h, word_starts, first_words
 
 
+def drawn(doc_id: Column, share: Column | float) -> Column:
+    """Whether a document is in a sample of about this share of all ids, chosen by a hash of the id."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 1) <= F.lit(share) * float(1 << 63)
+
+
+def documents_per_language(counts: list[int], max_docs: int) -> float:
+    """The most documents that each language may have so that all have ``max_docs`` together."""
+    left = max_docs
+    for i, n in enumerate(sorted(counts)):
+        even = left / (len(counts) - i)
+        if n > even:
+            return even
+        left -= n
+    return float(max_docs)
+
+
 def learn_languages(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Trigram frequencies per language from ``labelled`` (doc_id, text, lang).
 
-    Uses all labelled documents or, beyond ``max_docs``, a share of them chosen by a hash of the id.
+    Uses all labelled documents or, beyond ``max_docs``, a sample of the languages
+    that have the most, so that rare ones stay whole.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    share = int(min(1.0, max_docs / max(1, usable.count())) * 1_000_000)
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    most = documents_per_language(list(counts.values()), max_docs)
+    shares = [(lang, min(1.0, most / n)) for lang, n in counts.items()]
+    known = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    sample = usable.join(F.broadcast(known), "lang").where(drawn(F.col("doc_id"), F.col("share")))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

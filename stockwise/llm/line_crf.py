@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.language_mix import held_out
+from stockwise.llm.language_mix import drawn, held_out
 from stockwise.llm.text_arrays import joined, slices, span_hashes, word_spans
 
 # Labelled documents to learn from; more of them hardly change some 30 weights.
@@ -160,8 +160,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS
     Uses all of them or, beyond ``max_docs``, a share chosen by a hash of the id.
     """
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    share = int(min(1.0, max_docs / max(1, known.count())) * 1_000_000)
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    sample = known.where(drawn(F.col("doc_id"), min(1.0, max_docs / max(1, known.count()))))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()
     if rows.empty:
         raise ValueError("no document has a quality label to learn from")
