@@ -31,7 +31,7 @@ from stockwise.operators.inventory import (
 )
 from stockwise.operators.joins import (
     coalesce_conflicts as coalesce_op,
-    join_open_orders as join_open_orders_op,
+    fan_out,
     join_stock_sales as join_stock_sales_op,
     key_universe,
     left_join,
@@ -249,7 +249,7 @@ def _order_universe(p: ReportParts) -> DataFrame:
 
 def join_open_orders(spark, tables_dir):
     p = _parts(spark, tables_dir)
-    j = join_open_orders_op(_order_universe(p), p.stock_rows.select("product_code", "stock_src_order"), p.lines)
+    j = fan_out(_order_universe(p), p.stock_rows.select("product_code", "stock_src_order"), p.lines)
     return j.select(
         "product_code", "stock_src_order", "po_src_order", "po_number",
         F.coalesce("in_transit", F.lit(False)).alias("in_transit"),
@@ -258,8 +258,9 @@ def join_open_orders(spark, tables_dir):
 
 def fill_measures(spark, tables_dir):
     p = _parts(spark, tables_dir)
-    j = join_open_orders_op(_order_universe(p), p.stock_rows, p.lines)
-    j = left_join(j, p.demand.select("product_code", "total_qty"))
+    universe = _order_universe(p)
+    totals = left_join(universe, p.demand.select("product_code", "total_qty"))
+    j = fan_out(universe, p.stock_rows, p.lines, totals)
     return j.select(
         "product_code",
         "stock_src_order",
@@ -402,7 +403,7 @@ def abc_class(spark, tables_dir):
 
 
 def grand_total(spark, tables_dir):
-    return an.grand_total(line_positions(_parts(spark, tables_dir)))
+    return an.grand_total(_parts(spark, tables_dir))
 
 
 def sort_by_demand(spark, tables_dir):

@@ -1,97 +1,45 @@
 """Global running sums and row positions without a single-partition window.
 
 A plain ``Window.orderBy(...)`` over all rows plans as one partition: every row
-goes to one task. ``running_totals`` instead splits the rows into ordered
-buckets whose bounds are sampled once and inlined as literals, so:
-
-1. each row gets its bucket from a binary search over the bounds (a few
-   comparisons against one constant array, no join);
-2. per-bucket sums and counts form a tiny table; a prefix over it gives each
-   bucket's offset;
-3. a window partitioned by bucket adds the running sum inside the bucket.
-
-The sort key includes tie-break columns, so a heavy group of equal measures
-(for example the many products that never sell) is spread over several
-buckets instead of landing in one task. With ``partition_by`` the key starts
-with the partition columns, so a very large partition also spans buckets and
-offsets restart per partition.
-
-The input is read several times (count, sample, final plan); callers should
-pass a materialised frame (see ``stockwise.session.materialize``).
+goes to one task. ``running_totals`` instead sums over written ranges:
+
+1. the rows are range-partitioned on the whole sort key and written once, each
+   with the number of its range, so every later read sees the same ranges;
+2. per-range sums and counts form a table with one row per range; a prefix over
+   it gives each range's offset;
+3. a window partitioned by range adds the running sum inside the range.
+
+The number of ranges follows from the number of rows and has no upper limit. The
+sort key includes tie-break columns, so a heavy group of equal measures (for
+example the many products that never sell) is spread over several ranges instead
+of landing in one task. With ``partition_by`` the key starts with the partition
+columns, so a very large partition also spans ranges and offsets restart per
+partition.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockwise.functions import abc_class
+from stockwise.session import materialize
 
-SORT_KEY = "_sort_key"
 BUCKET = "_bucket"
-# Rows per bucket at which the operator starts splitting; below it one bucket holds everything.
-# A session can change it with the setting below.
+# Rows per range; a session can change it with the setting below.
 ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_BUCKET_CONF = "stockwise.rowsPerBucket"
-# Upper bound on the number of buckets (and so on the size of the offset table).
-MAX_BUCKETS = 512
-# Sampled keys per bucket when choosing bounds.
-SAMPLES_PER_BUCKET = 40
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StructType):
-        fields = [
-            _literal(None if value is None else value[i], f.dataType).alias(f.name)
-            for i, f in enumerate(dtype.fields)
-        ]
-        return F.struct(*fields)
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_expr(key: Column, bounds: list, dtype: T.DataType) -> Column:
-    """Index of the bucket holding ``key``: bucket i covers [bounds[i-1], bounds[i]).
-
-    A binary search over the bounds, held as one constant array: ``aggregate``
-    runs log2(len(bounds)) halving steps per row, and the expression stays the
-    same small size however many buckets there are.
-    """
-    arr = F.array(*[_literal(b, dtype) for b in bounds])
-    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
-    init = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
 
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        right = F.struct(mid.alias("lo"), hi.alias("hi"))
-        left = F.struct(lo.alias("lo"), (mid - 1).alias("hi"))
-        return F.when(lo < hi, F.when(key >= F.element_at(arr, mid), right).otherwise(left)).otherwise(acc)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
-
-
-def sample_bounds(df: DataFrame, key: Column, rows_per_bucket: int, max_buckets: int, seed: int = 17) -> list:
-    """Bucket bounds for ``key``: at most ``max_buckets - 1`` sorted, distinct sampled keys.
-
-    Only a bounded sample (about ``SAMPLES_PER_BUCKET`` keys per bucket) reaches the Spark driver.
-    """
-    n = df.count()
-    buckets = min(max_buckets, math.ceil(n / rows_per_bucket)) if n else 1
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-    sample = [r[0] for r in df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
+def in_ranges(
+    df: DataFrame, order: list[Column], partition_by: tuple[str, ...] = (), rows_per_bucket: int | None = None
+) -> DataFrame:
+    """``df``, written in ranges of some ``rows_per_bucket`` rows of the sort key, with the range in ``_bucket``."""
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    ranges = max(1, -(-df.count() // rows_per_bucket))
+    ranged = df.repartitionByRange(ranges, *[F.col(p) for p in partition_by], *order)
+    return materialize(ranged.withColumn(BUCKET, F.spark_partition_id()))
 
 
 def running_totals(
@@ -100,7 +48,6 @@ def running_totals(
     measure: str | None,
     partition_by: tuple[str, ...] = (),
     rows_per_bucket: int | None = None,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``_running`` (running sum of ``measure`` in ``order``, current row included),
     ``_total`` (the sum over the partition) and ``_position`` (1-based row number).
@@ -108,60 +55,27 @@ def running_totals(
     ``order`` lists ascending sort expressions with nulls first; negate a column
     for descending order. It should make the order total (end with unique
     columns) for deterministic results. With ``measure=None`` only
-    ``_position`` is meaningful and ``_running``/``_total`` count rows.
+    ``_position`` is meaningful and ``_running``/``_total`` count rows. ``df`` is
+    read more than once, so callers should pass a written or cheap frame.
     """
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     m = F.col(measure) if measure else F.lit(1).cast("bigint")
-    key = F.struct(*[F.col(p) for p in partition_by], *order)
-    keyed = df.withColumn(SORT_KEY, key).withColumn("_m", m)
-    key_type = keyed.schema[SORT_KEY].dataType
-    bounds = sample_bounds(keyed, F.col(SORT_KEY), rows_per_bucket, max_buckets)
+    ranged = in_ranges(df, order, partition_by, rows_per_bucket)
     parts = [F.col(p) for p in partition_by]
-    if not bounds:
-        # Few rows (at most rows_per_bucket): one bucket, so no offsets and no join.
-        inside = Window.partitionBy(*parts).orderBy(SORT_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return keyed.select(
-            *df.columns,
-            F.sum("_m").over(inside).alias("_running"),
-            F.sum("_m").over(Window.partitionBy(*parts)).alias("_total"),
-            F.row_number().over(inside).cast("bigint").alias("_position"),
-        )
-    keyed = keyed.withColumn(BUCKET, _bucket_expr(F.col(SORT_KEY), bounds, key_type))
-
-    sums = keyed.groupBy(*partition_by, BUCKET).agg(
-        F.sum("_m").alias("_bsum"), F.count(F.lit(1)).alias("_bcount")
-    )
+    sums = ranged.groupBy(*partition_by, BUCKET).agg(F.sum(m).alias("_bsum"), F.count(F.lit(1)).alias("_bcount"))
     before = Window.partitionBy(*parts).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*parts)
-    offsets = sums.select(
-        *partition_by,
-        BUCKET,
-        F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off_sum"),
-        F.coalesce(F.sum("_bcount").over(before), F.lit(0)).alias("_off_count"),
-        F.sum("_bsum").over(whole).alias("_total"),
-    )
-    if not partition_by:
-        # At most max_buckets rows: a proven size bound, so broadcasting is safe.
-        offsets = F.broadcast(offsets)
-
-    inside = Window.partitionBy(*parts, F.col(BUCKET)).orderBy(SORT_KEY).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = keyed.withColumn("_run_in", F.sum("_m").over(inside)).withColumn(
-        "_pos_in", F.row_number().over(inside)
-    )
     # Partition values may be null (a null brand is one partition), so they join null-safely.
-    off = offsets.select(
+    offsets = sums.select(
         *[F.col(p).alias(f"_o_{p}") for p in partition_by],
         F.col(BUCKET).alias("_o_bucket"),
-        "_off_sum",
-        "_off_count",
-        "_total",
+        F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off_sum"),
+        F.coalesce(F.sum("_bcount").over(before), F.lit(0)).alias("_off_count"),
+        F.sum("_bsum").over(Window.partitionBy(*parts)).alias("_total"),
     )
-    cond = [ranked[BUCKET] == off["_o_bucket"]] + [ranked[p].eqNullSafe(off[f"_o_{p}"]) for p in partition_by]
-    out = ranked.join(off, cond, "left")
-    return out.select(
+    inside = Window.partitionBy(*parts, F.col(BUCKET)).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumn("_run_in", F.sum(m).over(inside)).withColumn("_pos_in", F.row_number().over(inside))
+    cond = [ranked[BUCKET] == offsets["_o_bucket"]]
+    cond += [ranked[p].eqNullSafe(offsets[f"_o_{p}"]) for p in partition_by]
+    return ranked.join(offsets, cond, "left").select(
         *df.columns,
         (F.col("_off_sum") + F.col("_run_in")).alias("_running"),
         F.col("_total"),
@@ -175,7 +89,6 @@ def cumulative_share(
     measure: str,
     partition_by: tuple[str, ...] = (),
     rows_per_bucket: int | None = None,
-    max_buckets: int = MAX_BUCKETS,
     measure_leads: bool = False,
 ) -> DataFrame:
     """Add ``share``: running ``measure`` over the partition total, null when the total is 0.
@@ -187,12 +100,12 @@ def cumulative_share(
     most of a catalog, and none of them is sorted.
     """
     if not measure_leads:
-        r = running_totals(df, order, measure, partition_by, rows_per_bucket, max_buckets)
+        r = running_totals(df, order, measure, partition_by, rows_per_bucket)
         return r.withColumn("share", _share(F.col("_running"), F.col("_total"))).drop("_running", "_total", "_position")
     m = F.col(measure)
     zero_rows = df.filter(m == 0)
     other = df.filter(m.isNull() | (m != 0))
-    r = running_totals(other, order, measure, partition_by, rows_per_bucket, max_buckets)
+    r = running_totals(other, order, measure, partition_by, rows_per_bucket)
     ranked = r.withColumn("share", _share(F.col("_running"), F.col("_total"))).drop("_running", "_total", "_position")
     positive = F.sum(F.when(m > 0, m))
     if partition_by:

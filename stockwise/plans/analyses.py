@@ -123,5 +123,16 @@ def attach_purchase_dates(parts: ReportParts) -> DataFrame:
     return left_join(parts.universe, lots, parts.by)
 
 
-def grand_total(report: DataFrame) -> DataFrame:
-    return report.agg(F.coalesce(F.sum("total_qty"), F.lit(0)).cast("bigint").alias("grand_total"))
+def grand_total(parts: ReportParts) -> DataFrame:
+    """The total quantity over all report rows, from row counts per key.
+
+    A key has one report row per combination of stock row, open line, sales brand
+    and stock brand, an empty side counting once; no combination is made here.
+    """
+    key = [*parts.by, "product_code"]
+    sides = (parts.stock_rows, parts.lines, parts.sales_brands, parts.stock_brands)
+    p, copies = parts.demand.select(*key, "total_qty"), F.lit(1)
+    for i, side in enumerate(sides):
+        p = left_join(p, side.groupBy(*key).agg(F.count(F.lit(1)).alias(f"_n{i}")), parts.by)
+        copies = copies * F.coalesce(f"_n{i}", F.lit(1))
+    return p.agg(F.coalesce(F.sum(F.col("total_qty") * copies), F.lit(0)).cast("bigint").alias("grand_total"))

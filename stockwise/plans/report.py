@@ -34,7 +34,7 @@ from stockwise.operators.inventory import (
     stock_brands,
     stock_snapshot,
 )
-from stockwise.operators.joins import key_universe, left_join
+from stockwise.operators.joins import fan_out, key_universe, left_join
 from stockwise.operators.measures import add_measures
 from stockwise.operators.ranking import add_abc_classes, cumulative_share
 from stockwise.session import materialize
@@ -162,21 +162,13 @@ def line_positions(parts: ReportParts) -> DataFrame:
     stock_brand) besides the report columns.
     """
     by = parts.by
-    key = [*by, "product_code"]
-    # Stock rows plus one empty row per key without stock: the same rows as universe LEFT JOIN
-    # stock, without a join whose build side could hold one product's many stock rows.
-    stock_keys = parts.stock_rows.select(*key).distinct()
-    no_stock = parts.universe.join(stock_keys, key, "left_anti")
-    p = parts.stock_rows.unionByName(no_stock, allowMissingColumns=True)
-    # A product with many stock rows is now on the streamed side, which adaptive execution splits.
-    p = left_join(p, parts.lines, by)
     # Sales brands x stock brands, each empty side one null: the brand combinations of resolve_brand.
-    p = left_join(p, parts.sales_brands.withColumnRenamed("brand", "sales_brand"), by)
-    p = left_join(p, parts.stock_brands.withColumnRenamed("brand", "stock_brand"), by)
-    p = p.withColumn("brand", F.coalesce("sales_brand", "stock_brand"))
-    p = left_join(p, parts.catalog, by)
-    p = left_join(p, parts.lots, by)
-    p = left_join(p, parts.demand, by)
+    facts = left_join(parts.universe, parts.sales_brands.withColumnRenamed("brand", "sales_brand"), by)
+    facts = left_join(facts, parts.stock_brands.withColumnRenamed("brand", "stock_brand"), by)
+    facts = facts.withColumn("brand", F.coalesce("sales_brand", "stock_brand"))
+    for side in (parts.catalog, parts.lots, parts.demand):
+        facts = left_join(facts, side, by)
+    p = fan_out(parts.universe, parts.stock_rows, parts.lines, facts, by)
     p = _fill_position(p, parts.cfg)
     return add_measures(p, parts.cfg)
 

@@ -31,13 +31,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A written table is computed in one pass (an eager ``checkpoint()`` computes
     the plan twice, once to count and once to save), survives lost executors,
-    and is read back with column pruning. Without a checkpoint folder the frame
-    is returned as is and recomputed from its deterministic lineage when read again.
+    and is read back with column pruning. Without a checkpoint folder it goes to
+    the session's warehouse folder, so every reader sees the same rows.
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if not root:
-        return df
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     path = f"{root.rstrip('/')}/stockwise-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

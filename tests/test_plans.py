@@ -40,7 +40,7 @@ def test_running_window_is_partitioned_by_bucket(spark):
     plan = _plan(out)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_bucket" in w for w in windows)
-    # The only unpartitioned window runs over the per-bucket sums (at most MAX_BUCKETS rows).
+    # The only unpartitioned window runs over the per-range sums, one row per range.
     big = [w for w in windows if "_run_in" in w or "_pos_in" in w]
     assert big and all("_bucket" in w for w in big)
 

@@ -1,4 +1,4 @@
-"""The bucketed running sum equals a plain ordered window, skewed and partitioned inputs included."""
+"""The running sum over ranges equals a plain ordered window, skewed and partitioned inputs included."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockwise.operators.ranking import cumulative_share, running_totals, sample_bounds
+from stockwise.operators.ranking import cumulative_share, in_ranges, running_totals
 
 
 def _rows(n: int, seed: int = 3):
@@ -71,10 +71,9 @@ def test_single_bucket_equals_many_buckets(spark):
 def test_hot_group_is_split_across_buckets(spark):
     rows = [(i, f"P{i:05d}", None, 0 if i < 2000 else 1) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, code string, brand string, qty long")
-    key = F.struct(-F.col("qty"), F.col("code"), F.col("id"))
-    bounds = sample_bounds(df, key, rows_per_bucket=300, max_buckets=64)
-    zero_bounds = [b for b in bounds if b[0] == 0]
-    assert len(bounds) >= 5 and len(zero_bounds) >= 3
+    placed = in_ranges(df, [-F.col("qty"), F.col("code"), F.col("id")], rows_per_bucket=300)
+    zeros = {r["_bucket"]: r["count"] for r in placed.where("qty = 0").groupBy("_bucket").count().collect()}
+    assert len(zeros) >= 4 and max(zeros.values()) < 1000
 
 
 def test_zero_total_share_is_null(spark):
@@ -83,7 +82,7 @@ def test_zero_total_share_is_null(spark):
     assert all(r.share is None for r in out)
 
 
-def test_maximum_bucket_count_runs_and_agrees(spark):
+def test_many_ranges_run_and_agree(spark):
     rows = _rows(3000, seed=11)
     df = _df(spark, rows)
     order = [-F.col("qty"), F.col("code"), F.col("brand"), F.col("id")]
