@@ -25,12 +25,15 @@ def lenient_int(c: Column | str) -> Column:
     No locale rules apply: ``1,5`` and ``1d`` are 0 and ``1.234`` is 1. The regex
     guard matters because Spark's own cast accepts ``1d`` as a double. Plain
     decimals are cut at the point, which is exact at any length that fits; only
-    numbers with an exponent go through double precision.
+    numbers with an exponent go through double precision. Whole numbers, nearly
+    all texts, are cast without any pattern; the cast alone would forgive control
+    characters at the ends.
     """
     t = strip_ws(c)
+    plain = F.when((t >= "+") & (F.substring(t, -1, 1) >= "0"), t.try_cast("long"))
     whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0).try_cast("long")
     value = F.when(t.rlike("[eE]"), t.try_cast("double").try_cast("long")).otherwise(whole)
-    return F.coalesce(F.when(t.rlike(DECIMAL_NUMBER), value), F.lit(0).cast("long"))
+    return F.coalesce(plain, F.when(t.rlike(DECIMAL_NUMBER), value), F.lit(0).cast("long"))
 
 
 def comma_amount(c: Column | str) -> Column:

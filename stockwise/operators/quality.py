@@ -36,35 +36,40 @@ AUDIT_RULES = {
 }
 
 
-def audit_table(name: str, df: DataFrame) -> DataFrame:
-    """Rows, null keys, coerced numbers, unparseable dates and repeated rows of one source.
+def repeated_rows(df: DataFrame, ignore: tuple[str, ...]) -> DataFrame:
+    """Groups of at least two rows that are equal on all columns but ``ignore`` (nulls equal).
 
-    Rows are first grouped on every column but the ignored ones (nulls equal);
-    all five counts then follow from the group sizes, in one pass over the table.
+    Returns the compared columns, first_src_order and copies. Rows are counted by a
+    128-bit hash, so two numbers per row are shuffled instead of the whole row;
+    only rows whose hash repeats are then compared in full.
     """
-    num, date, ignore = AUDIT_RULES[name]
     cols = [c for c in df.columns if c not in ignore]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    zero = F.lit(0).cast("bigint")
+    # Hashes skip nulls, so the places of the nulls are hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in cols])
+    hashes = {"_h1": F.xxhash64(*cols, nulls), "_h2": F.xxhash64(nulls, *reversed(cols))}
+    hashed = df.withColumns(hashes)
+    again = hashed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    groups = hashed.join(again, list(hashes), "left_semi").groupBy(*cols)
+    return groups.agg(F.min("src_order").alias("first_src_order"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
-    def weighted(cond) -> F.Column:
-        return F.coalesce(F.sum(F.when(cond, n).otherwise(0)), zero).cast("bigint")
 
-    bad_num = weighted(~is_number(num)) if num else zero
+def audit_table(name: str, df: DataFrame) -> DataFrame:
+    """Rows, null keys, coerced numbers, unparseable dates and repeated rows of one source."""
+    num, date, ignore = AUDIT_RULES[name]
+    bad_date = F.lit(False)
     if date:
-        parse = parse_sales_date if date[1] == "sales" else parse_lots_date
-        bad_date = weighted(parse(date[0]).isNull())
-    else:
-        bad_date = zero
-    return groups.agg(
+        bad_date = (parse_sales_date if date[1] == "sales" else parse_lots_date)(date[0]).isNull()
+    counts = df.agg(
         F.lit(name).alias("source"),
-        F.coalesce(F.sum(n), zero).cast("bigint").alias("rows"),
-        weighted(normalize_key("product_code").isNull()).alias("null_keys"),
-        bad_num.alias("bad_numbers"),
-        bad_date.alias("bad_dates"),
-        F.coalesce(F.sum(n - 1), zero).cast("bigint").alias("repeated"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(normalize_key("product_code").isNull()).alias("null_keys"),
+        F.count_if(~is_number(num) if num else F.lit(False)).alias("bad_numbers"),
+        F.count_if(bad_date).alias("bad_dates"),
+    )
+    repeated = repeated_rows(df, ignore).agg(
+        F.lit(name).alias("source"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated")
     )
+    return counts.join(repeated, "source")
 
 
 def source_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,11 +80,8 @@ def source_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_lines(sales: DataFrame) -> DataFrame:
     """Groups of invoice lines equal on every column except src_order and loaded_at, at least two rows."""
-    cols = [c for c in sales.columns if c not in ("src_order", "loaded_at")]
-    g = sales.groupBy(*cols).agg(
-        F.min("src_order").alias("first_src_order"), F.count(F.lit(1)).alias("copies")
-    )
-    return g.filter(F.col("copies") >= 2).select("first_src_order", "copies", "invoice_no", "product_code")
+    g = repeated_rows(sales, ("src_order", "loaded_at"))
+    return g.select("first_src_order", "copies", "invoice_no", "product_code")
 
 
 def key_collisions(tables: list[DataFrame]) -> DataFrame:
