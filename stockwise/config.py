@@ -15,6 +15,8 @@ from stockwise.functions.flags import OPEN_STATUSES
 
 # Report date used by the standard December 2024 jobs.
 REPORT_DATE = dt.date(2024, 12, 15)
+# Date of the report before it, which month-to-month comparisons start from.
+PREVIOUS_REPORT_DATE = dt.date(2024, 11, 15)
 
 
 @dataclasses.dataclass(frozen=True)

@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.config import REPORT_DATE, ReportConfig
+from stockwise.config import PREVIOUS_REPORT_DATE, REPORT_DATE, ReportConfig
 from stockwise.functions import month_calendar
 from stockwise.operators import demand as dm
 from stockwise.operators import quality as qa
 from stockwise.operators.forecast import demand_forecast as forecast_demand
 from stockwise.operators.inventory import (
     Typed,
+    TypedSources,
     brand_pairs as brand_pairs_op,
     filter_open_orders as filter_open_orders_op,
     keyed,
@@ -40,6 +41,8 @@ from stockwise.operators.joins import (
 from stockwise.operators.measures import add_measures
 from stockwise.operators.ranking import add_abc_classes
 from stockwise.plans import analyses as an
+from stockwise.plans import purchasing as pu
+from stockwise.plans.backtest import policy_backtest as replay_policies
 from stockwise.plans.layout import report_layout as sheet_layout
 from stockwise.plans.report import (
     ReportParts,
@@ -65,8 +68,8 @@ def _cfg(as_of: dt.date) -> ReportConfig:
 
 
 def _parts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> ReportParts:
-    s, cfg = Sources.load(spark, tables_dir), _cfg(as_of)
-    return ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots, statuses=cfg.open_statuses), cfg)
+    cfg = _cfg(as_of)
+    return ReportParts(TypedSources(Sources.load(spark, tables_dir), cfg.open_statuses), cfg)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> Sources:
@@ -101,8 +104,7 @@ def parse_date(spark, tables_dir):
 
 
 def month_label(spark, tables_dir):
-    s = _raw(spark, tables_dir)
-    return dm.month_labels(Typed.from_raw(s.sales, s.stock, s.orders, s.lots).sales)
+    return dm.month_labels(_parts(spark, tables_dir).t.sales)
 
 
 def inactive_flag(spark, tables_dir):
@@ -362,7 +364,7 @@ def stored_report(spark, tables_dir, as_of: dt.date = REPORT_DATE, run_id: str |
     _validate_tables(s)
     _audit(spark, s, run_id)
     cfg = _cfg(as_of)
-    parts = ReportParts(Typed.from_raw(s.sales, s.stock, s.orders, s.lots, statuses=cfg.open_statuses), cfg)
+    parts = ReportParts(TypedSources(s, cfg.open_statuses), cfg)
     return store.write_run(report_op(parts), f"{store_root(spark)}/replenishment_report", run_id)
 
 
@@ -461,6 +463,50 @@ def approx_abc_curve(spark, tables_dir):
     return g.select("product_code", "share", "abc_qty")
 
 
+def report_changes(spark, tables_dir, before: dt.date = PREVIOUS_REPORT_DATE, after: dt.date = REPORT_DATE):
+    """Store the product-grain reports of two dates and compare what is stored."""
+    path, runs = f"{store_root(spark)}/product_grain_report", []
+    for as_of in (before, after):
+        report = grain_report_op(_parts(spark, tables_dir, as_of))
+        store.write_run(report, path, as_of.isoformat())
+        runs.append(store.read_run(spark, path, as_of.isoformat(), report.schema))
+    return an.run_changes(*runs)
+
+
+# --- purchase planning -------------------------------------------------------------------
+
+
+def supplier_lead_time(spark, tables_dir):
+    s = _raw(spark, tables_dir)
+    return pu.supplier_lead_time(s.orders, s.deliveries)
+
+
+def reorder_point(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    return pu.reorder_point(_parts(spark, tables_dir, as_of), supplier_lead_time(spark, tables_dir))
+
+
+def draft_orders(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    """Store one draft order per supplier under the report date and read them back."""
+    parts, deliveries = _parts(spark, tables_dir, as_of), _raw(spark, tables_dir).deliveries
+    drafts = pu.draft_orders(parts, reorder_point(spark, tables_dir, as_of), deliveries)
+    by_supplier = drafts.hint("rebalance", "supplier_code")
+    path, run = f"{store_root(spark)}/draft_orders", as_of.isoformat()
+    return store.write_run(by_supplier, path, run, partition_by=("supplier_code",)).drop(store.RUN_COLUMN)
+
+
+def stock_projection(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    return pu.stock_projection(_parts(spark, tables_dir, as_of), _raw(spark, tables_dir).deliveries)
+
+
+def expiry_risk(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    return pu.expiry_risk(_parts(spark, tables_dir, as_of), _raw(spark, tables_dir).lots)
+
+
+def policy_backtest(spark, tables_dir, as_of: dt.date = REPORT_DATE):
+    p = _parts(spark, tables_dir, as_of)
+    return replay_policies(p.t.sales, p.cfg)
+
+
 # --- data quality ------------------------------------------------------------------------
 
 

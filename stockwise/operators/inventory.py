@@ -12,6 +12,7 @@ key drop them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -189,3 +190,28 @@ class Typed:
             lots=typed_lots(lots, by),
             by=by,
         )
+
+
+class TypedSources:
+    """``Typed`` over the exports of a folder, each typed when first used, so a job only needs the ones it reads."""
+
+    by: Scope = ()
+
+    def __init__(self, sources, statuses: tuple[str, ...] = OPEN_STATUSES):
+        self.sources, self.statuses = sources, statuses
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return typed_sales(self.sources.sales)
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return typed_stock(self.sources.stock)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return typed_orders(self.sources.orders, statuses=self.statuses)
+
+    @cached_property
+    def lots(self) -> DataFrame:
+        return typed_lots(self.sources.lots)

@@ -136,3 +136,18 @@ def grand_total(parts: ReportParts) -> DataFrame:
         p = left_join(p, side.groupBy(*key).agg(F.count(F.lit(1)).alias(f"_n{i}")), parts.by)
         copies = copies * F.coalesce(f"_n{i}", F.lit(1))
     return p.agg(F.coalesce(F.sum(F.col("total_qty") * copies), F.lit(0)).cast("bigint").alias("grand_total"))
+
+
+def run_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products whose ABC class or buy flag differs between two stored product-grain reports.
+
+    Nulls equal each other. A product that only one run has differs wherever the other has a value.
+    """
+    shown = {"abc_qty": "abc", "buy": "buy", "reorder_qty": "reorder"}
+    sides = [
+        run.select("product_code", *[F.col(c).alias(f"{name}_{when}") for c, name in shown.items()])
+        for run, when in ((before, "before"), (after, "after"))
+    ]
+    both = sides[0].join(sides[1], "product_code", "full")
+    same = F.col("abc_before").eqNullSafe(F.col("abc_after")) & F.col("buy_before").eqNullSafe(F.col("buy_after"))
+    return both.where(~same).select("product_code", *[f"{name}_{when}" for name in shown.values() for when in ("before", "after")])

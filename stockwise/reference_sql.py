@@ -1074,3 +1074,149 @@ LEFT JOIN stock_first s ON s.product_code = u.product_code
 LEFT JOIN lot_sum l ON l.product_code = u.product_code
 """
 )
+
+# Deliveries with their key and dates, and each order's issue date.
+_DELIVERIES = f"""
+, deliveries AS (
+  SELECT src_order, po_number, {_key('product_code')} AS product_code, supplier_code, received_date,
+         {_sdate('received_date')} AS received, {_sdate('expected_date')} AS expected, {_int('delivery_qty')} AS qty
+  FROM po_deliveries),
+lead AS (
+  SELECT d.product_code, CAST(count(*) AS BIGINT) AS deliveries,
+         median(date_diff('day', o.issued, d.received)) * 12 / 365 AS lead_months
+  FROM deliveries d
+  JOIN (SELECT po_number, min({_sdate('issued_date')}) AS issued FROM po_lines GROUP BY po_number) o USING (po_number)
+  WHERE d.product_code IS NOT NULL AND d.received >= o.issued GROUP BY d.product_code)
+"""
+
+SUPPLIER_LEAD_TIME_SQL = _with(
+    _DELIVERIES + "SELECT product_code, deliveries, lead_months, CAST(ceil(lead_months) AS BIGINT) AS buy_below FROM lead"
+)
+
+_POINTS = f"""
+, spread AS (
+  SELECT d.product_code, d.total_qty / 12.0 AS mean_demand,
+         (SELECT stddev_pop(x) FROM (SELECT unnest([{_MONTHS}]) AS x)) AS demand_sd, coalesce(l.lead_months, 6.0) AS lead_months
+  FROM demand_m d LEFT JOIN lead l USING (product_code)),
+points AS (
+  SELECT *, CASE WHEN mean_demand > 0 THEN 1.65 * demand_sd * sqrt(lead_months) ELSE 0.0 END AS safety_stock,
+         CASE WHEN mean_demand > 0 THEN mean_demand * lead_months + 1.65 * demand_sd * sqrt(lead_months) ELSE 0.0 END
+           AS reorder_point
+  FROM spread)
+"""
+
+REORDER_POINT_SQL = _with(
+    _DELIVERIES
+    + _POINTS
+    + """
+SELECT product_code, CAST(mean_demand AS DOUBLE) AS mean_demand, demand_sd, CAST(lead_months AS DOUBLE) AS lead_months,
+       CAST(safety_stock AS DOUBLE) AS safety_stock, CAST(reorder_point AS DOUBLE) AS reorder_point FROM points
+"""
+)
+
+DRAFT_ORDERS_SQL = _with(
+    _GRAIN
+    + _DELIVERIES
+    + _POINTS
+    + f"""
+, suppliers AS (
+  SELECT product_code, first(supplier_code ORDER BY received DESC, supplier_code) AS supplier_code
+  FROM deliveries WHERE received IS NOT NULL AND {_clean('supplier_code')} IS NOT NULL GROUP BY product_code)
+SELECT g.product_code, s.supplier_code, g.balance, g.reorder_qty AS order_qty
+FROM ({_measures('(SELECT product_code, on_hand, total_qty, ordered AS incoming FROM grain_raw)')}) g
+JOIN points p ON p.product_code = g.product_code
+LEFT JOIN suppliers s ON s.product_code = g.product_code
+WHERE g.reorder_qty > 0 AND p.reorder_point - g.balance > 0.000001
+"""
+)
+
+STOCK_PROJECTION_SQL = _with(
+    _GRAIN
+    + _DELIVERIES
+    + """
+, due AS (
+  SELECT product_code, greatest(date_trunc('month', expected), DATE '2025-01-01') AS month, qty
+  FROM deliveries d
+  WHERE expected IS NOT NULL AND (received_date IS NULL OR trim(received_date) = '')
+    AND EXISTS (FROM open_lines o WHERE o.po_number = d.po_number AND o.product_code = d.product_code)),
+ahead AS (SELECT k, CAST(DATE '2024-12-01' + to_months(k) AS DATE) AS month FROM (SELECT unnest(range(1, 13))::INTEGER AS k))
+SELECT g.product_code, a.month,
+       CAST(coalesce(sum(d.qty) FILTER (WHERE d.month = a.month), 0) AS BIGINT) AS incoming,
+       CAST(g.on_hand + coalesce(sum(d.qty) FILTER (WHERE d.month <= a.month), 0)
+            - (greatest(g.total_qty, 0) * a.k + 11) // 12 AS BIGINT) AS closing
+FROM grain_raw g CROSS JOIN ahead a LEFT JOIN due d ON d.product_code = g.product_code
+GROUP BY g.product_code, g.on_hand, g.total_qty, a.k, a.month
+"""
+)
+
+EXPIRY_RISK_SQL = _with(
+    f"""
+, cover AS (
+  SELECT s.product_code,
+         CASE WHEN max(d.total_qty) > 0 THEN sum(s.on_hand) * 365 // max(d.total_qty) END AS cover_days
+  FROM stock_rows s LEFT JOIN demand_m d USING (product_code) GROUP BY s.product_code HAVING sum(s.on_hand) > 0),
+dated AS (
+  SELECT src_order, {_key('product_code')} AS product_code, lot_code, warehouse, {_sdate('expiry')} AS expiry,
+         {_int('lot_qty')} AS lot_qty FROM stock_lots)
+SELECT l.*, date_diff('day', DATE '{REPORT_DATE}', l.expiry) AS days_left, CAST(c.cover_days AS BIGINT) AS cover_days
+FROM dated l JOIN cover c USING (product_code)
+WHERE l.lot_qty > 0 AND l.expiry IS NOT NULL
+  AND (c.cover_days IS NULL OR date_diff('day', DATE '{REPORT_DATE}', l.expiry) < c.cover_days)
+"""
+)
+
+REPORT_CHANGES_SQL = _with(
+    _GRAIN
+    + f"""
+, runs AS (
+  SELECT g.product_code, g.on_hand, g.incoming, r.last,
+         CAST(coalesce(sum(c.qty), 0) AS BIGINT) AS total_qty
+  FROM grain_raw g CROSS JOIN (VALUES (DATE '2024-11-01'), (DATE '2024-12-01')) r(last)
+  LEFT JOIN counted c ON c.product_code = g.product_code AND c.month BETWEEN r.last - INTERVAL 11 MONTH AND r.last
+  GROUP BY ALL),
+rated AS (
+  SELECT *, coalesce(cover_months < 6, false) AS buy,
+         CASE WHEN sum(total_qty) OVER (PARTITION BY last) <> 0 THEN
+           CAST(sum(total_qty) OVER (PARTITION BY last ORDER BY total_qty DESC, product_code
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           / CAST(sum(total_qty) OVER (PARTITION BY last) AS DOUBLE) END AS share
+  FROM ({_measures('runs')})),
+classed AS (SELECT *, {_classes()} FROM rated)
+SELECT a.product_code, a.abc_qty AS abc_before, b.abc_qty AS abc_after, a.buy AS buy_before, b.buy AS buy_after,
+       a.reorder_qty AS reorder_before, b.reorder_qty AS reorder_after
+FROM classed a JOIN classed b ON a.product_code = b.product_code AND a.last < b.last
+WHERE a.abc_qty IS DISTINCT FROM b.abc_qty OR a.buy <> b.buy
+"""
+)
+
+# Month by month: i is the place of the month in the history, h the history with index 1 its first month.
+_YEAR = "list_sum(h[i - 10 : i + 1])"
+_CLOSING = "(stock + due - least(stock + due, greatest(h[i + 1], 0)))"
+_COVER = f"round_even({_CLOSING} / ({_YEAR} / 12.0), 0)"
+_BUYS = f"({_YEAR} > 0 AND (({_COVER} > 0 AND {_COVER} < 6) OR (policy = 'stockout' AND {_COVER} <= 0)))"
+
+POLICY_BACKTEST_SQL = _with(
+    f"""
+, long_history AS (
+  SELECT k.product_code, CAST(m.month AS DATE) AS month, CAST(coalesce(sum(c.qty), 0) AS BIGINT) AS qty
+  FROM demand k
+  CROSS JOIN (SELECT unnest(generate_series(DATE '{_HISTORY[0]}', DATE '{_HISTORY[-1]}', INTERVAL 1 MONTH)) AS month) m
+  LEFT JOIN counted c ON c.product_code = k.product_code AND c.month = CAST(m.month AS DATE)
+  GROUP BY k.product_code, m.month),
+histories AS (SELECT product_code, list(qty ORDER BY month) AS h FROM long_history GROUP BY product_code),
+replay AS (
+  SELECT product_code, policy, h, 12 AS i, CAST(greatest(list_sum(h[1:12]), 0) AS BIGINT) AS stock, CAST(0 AS BIGINT) AS due,
+         CAST(0 AS BIGINT) AS orders, CAST(0 AS BIGINT) AS ordered, CAST(0 AS BIGINT) AS lost, CAST(0 AS BIGINT) AS short_months
+  FROM histories CROSS JOIN (VALUES ('buy'), ('stockout')) p(policy)
+  UNION ALL
+  SELECT product_code, policy, h, i + 1, CAST({_CLOSING} AS BIGINT),
+         CAST(CASE WHEN {_BUYS} THEN greatest({_YEAR} - {_CLOSING}, 0) ELSE 0 END AS BIGINT),
+         CAST(orders + CASE WHEN {_BUYS} THEN 1 ELSE 0 END AS BIGINT),
+         CAST(ordered + CASE WHEN {_BUYS} THEN greatest({_YEAR} - {_CLOSING}, 0) ELSE 0 END AS BIGINT),
+         CAST(lost + greatest(greatest(h[i + 1], 0) - stock - due, 0) AS BIGINT),
+         CAST(short_months + CASE WHEN greatest(h[i + 1], 0) > stock + due THEN 1 ELSE 0 END AS BIGINT)
+  FROM replay WHERE i < 36)
+SELECT product_code, policy, orders, ordered, lost, short_months, stock AS closing FROM replay WHERE i = 36
+""",
+    recursive=True,
+)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,27 @@ RUN_COLUMN = "run_id"
 VERSION_COLUMN = "version"
 
 
+def _write_path(path: str, run_id: str, written: str) -> str:
+    """Folder of one write; reading the whole ``data`` folder gives both names as partition columns."""
+    return f"{path}/data/{RUN_COLUMN}={quote(run_id, safe=' ')}/write={written}"
+
+
 def _run_rows(spark: SparkSession, path: str, run_id: str, written: str, schema: T.StructType) -> DataFrame:
     """Rows of one write. The schema is given so that partition values such as ``007`` keep their types."""
-    df = spark.read.schema(schema).parquet(f"{path}/data/{written}")
+    df = spark.read.schema(schema).parquet(_write_path(path, run_id, written))
     return df.select(F.lit(run_id).alias(RUN_COLUMN), *schema.fieldNames())
 
 
 def write_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store ``df`` under ``run_id`` and return the stored rows, with ``run_id`` first.
 
-    Every write has a folder of its own, and a log names the latest one per run. So
+    The report is partitioned by run. Within a run every write has a folder of its own, and a log names the latest. So
     a rerun replaces the run as a whole, even by an empty result, and frames that
     read an earlier write stay readable.
     """
     spark = df.sparkSession
     written = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(f"{path}/data/{written}")
+    df.write.partitionBy(*partition_by).parquet(_write_path(path, run_id, written))
     entry = spark.createDataFrame([(run_id, written)], f"{RUN_COLUMN} string, written string")
     entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
     return _run_rows(spark, path, run_id, written, df.schema)

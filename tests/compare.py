@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_lines", "stock_levels", "po_lines", "stock_lots", "export_lines")
+TABLES = ("invoice_lines", "stock_levels", "po_lines", "po_deliveries", "stock_lots", "export_lines")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
