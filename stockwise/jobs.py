@@ -603,6 +603,23 @@ def folder_reports(lines: DataFrame, cfg: ReportConfig) -> tuple[DataFrame, Data
     return report_op(ReportParts(typed, cfg)), validation, quarantine
 
 
+def report_from_directory(spark, directory: str, as_of: dt.date = REPORT_DATE, run_id: str | None = None):
+    """The report from a directory of raw export files, stored under ``run_id`` (default: as_of).
+
+    Fails if the sales or stock file is absent, has no data lines or lacks a required
+    column; absent order and lot files count as empty. Malformed lines are left out, and
+    their number is stored per file.
+    """
+    cfg, run, root = _cfg(as_of), run_id or as_of.isoformat(), store_root(spark)
+    lines = ex.read_directory(spark, directory)
+    validation = store.write_run(ex.validate_inputs(lines), f"{root}/directory_validation", run)
+    ex.require_passing(validation, directory)
+    *tables, quarantine = ex.typed_from_exports(lines, cfg.open_statuses)
+    store.write_run(quarantine, f"{root}/directory_quarantine", run)
+    report = report_op(ReportParts(Typed(*(t.drop("folder") for t in tables)), cfg))
+    return store.write_run(report, f"{root}/directory_reports", run).drop(store.RUN_COLUMN)
+
+
 def replenishment_report_by_folder(spark, tables_dir, as_of: dt.date = REPORT_DATE):
     """One report per export folder straight from the raw files; failed folders are recorded."""
     cfg = _cfg(as_of)

@@ -3,14 +3,15 @@
 Export files are pipe-delimited ISO-8859-1 text with a header line. They reach
 Spark as a line table (``folder``, ``file_name``, ``line_no``, ``payload``
 bytes), either from Parquet or from the files themselves through
-``read_export_files``. Every step is a column expression or an aggregation on
-(folder, file): a file's header is joined back to its data lines by key, so
-no file is ever parsed in one task.
+``read_export_files``, which splits large files. Every step is a column
+expression or an aggregation on (folder, file): a file's header is joined back to
+its data lines by key, so no file is ever parsed in one task. Headers are written
+once before that join, so Spark knows their size when it chooses how to join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions import (
@@ -24,6 +25,7 @@ from stockwise.functions import (
     transit_flag,
 )
 from stockwise.functions.flags import OPEN_STATUSES
+from stockwise.session import materialize
 
 ENCODING = "ISO-8859-1"
 
@@ -109,29 +111,41 @@ def split_fields(text: Column) -> Column:
 def read_export_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Line table of raw export files on any Spark path: folder, file_name, line_no, payload.
 
-    Files are read whole as binary and split into lines inside the task that
-    reads them, so line numbers are exact and no decoding happens before the
-    ISO-8859-1 step. Each export file is one record: exports are per-store
-    files of modest size, while the number of files is what grows.
+    Large files are read in blocks by several tasks. Lines are written once with the block
+    they came from and their place in it; the line counts of the blocks before it in the
+    file then give each line its exact number.
     """
-    raw = spark.read.format("binaryFile").load(paths)
-    parts = F.split(F.decode(F.col("content"), ENCODING), "\n", -1)
-    files = raw.select(
-        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("folder"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        parts.alias("parts"),
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    placed = raw.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").cast("binary").alias("payload"),
     )
-    lines = files.select("folder", "file_name", F.size("parts").alias("_n"), F.posexplode("parts").alias("pos", "text"))
-    # A final newline leaves one empty element after it, which is not a line.
-    lines = lines.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("text") == "")))
-    return lines.select(
-        "folder",
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.encode("text", ENCODING).alias("payload"),
+    lines = materialize(placed)
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("_shift", F.coalesce(before, F.lit(0)) - F.col("_first") + 1)
+    # File paths come URL-encoded, but with their plus signs as they are.
+    name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    return lines.join(blocks, ["_file", "_block"]).select(
+        F.regexp_extract(name, r"([^/]+)/[^/]+$", 1).alias("folder"),
+        F.regexp_extract(name, r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_row") + F.col("_shift")).alias("line_no"),
+        "payload",
     )
 
 
+def read_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """Line table of the export files in one directory, whose name stands in ``folder``; other files are not read."""
+    reader = spark.read.option("pathGlobFilter", "{" + ",".join(SOURCE_FILES.values()) + "}")
+    # Listing the files first, as a directory without any would give a frame without rows and no message.
+    if reader.format("binaryFile").load(directory).select("path").isEmpty():
+        raise FileNotFoundError(f"{directory} holds none of the export files {', '.join(SOURCE_FILES.values())}")
+    lines = read_export_files(spark, [f"{directory.rstrip('/')}/*"])
+    return lines.where(F.col("file_name").isin(*SOURCE_FILES.values())).withColumn("folder", F.lit(directory))
+
+
 def export_headers(lines: DataFrame) -> DataFrame:
     """One row per (folder, file_name) with its header line split into raw fields."""
     h = lines.filter(F.col("line_no") == 1).select(
@@ -140,26 +154,28 @@ def export_headers(lines: DataFrame) -> DataFrame:
     return h.withColumn("source", _source_of(F.col("file_name")))
 
 
-def read_export(lines: DataFrame) -> DataFrame:
-    """One row per data line: fields (empty as null), field count and a malformed flag.
+def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every line after the first of its file: its fields as written (_raw), its file's header, and malformed.
 
     A line is malformed when its field count differs from its file's header.
     """
-    headers = export_headers(lines).select("folder", "file_name", F.size("header").alias("_header_count"))
-    data = lines.filter(F.col("line_no") > 1).select(
+    headers = export_headers(lines) if headers is None else headers
+    data = lines.where(F.col("line_no") > 1).select(
         "folder", "file_name", "line_no", split_fields(decoded_text(F.col("payload"))).alias("_raw")
     )
-    out = data.join(headers, ["folder", "file_name"], "left")
-    fields = F.transform("_raw", lambda x: F.when(x != "", x))
+    out = data.join(headers.select("folder", "file_name", "header"), ["folder", "file_name"], "left")
+    return out.withColumn("malformed", F.coalesce(F.size("_raw") != F.size("header"), F.lit(True)))
+
+
+def _fields() -> Column:
+    """The fields of a data line, empty ones as null."""
+    return F.transform("_raw", lambda x: F.when(x != "", x)).alias("fields")
+
+
+def read_export(lines: DataFrame) -> DataFrame:
+    """One row per data line: fields (empty as null), field count and a malformed flag."""
     count = F.size("_raw").cast("bigint")
-    return out.select(
-        "folder",
-        "file_name",
-        "line_no",
-        fields.alias("fields"),
-        count.alias("field_count"),
-        F.coalesce(count != F.col("_header_count"), F.lit(True)).alias("malformed"),
-    )
+    return data_lines(lines).select("folder", "file_name", "line_no", _fields(), count.alias("field_count"), "malformed")
 
 
 def _header_lookup(source: Column, header: Column) -> Column:
@@ -289,17 +305,14 @@ def passing_folders(validation: DataFrame) -> DataFrame:
     return g.filter(F.col("ok") & (F.col("n") == len(REQUIRED_SOURCES))).select("folder")
 
 
-def _parsed_lines(lines: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+def _parsed_lines(lines: DataFrame, source: str, headers: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Well-formed data lines of one source with their file's header, and per-file malformed counts."""
-    file_name = SOURCE_FILES[source]
-    mine = lines.filter(F.col("file_name") == file_name)
-    parsed = read_export(mine)
-    headers = export_headers(mine).select("folder", "file_name", "header")
+    parsed = data_lines(lines.where(F.col("file_name") == SOURCE_FILES[source]), headers)
     quarantine = parsed.groupBy("folder", "file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count_if("malformed").cast("bigint").alias("malformed_lines")
     )
-    good = parsed.filter(~F.col("malformed")).join(headers, ["folder", "file_name"], "left")
-    return good, quarantine
+    good = parsed.where(~F.col("malformed"))
+    return good.select("folder", "file_name", "line_no", "header", _fields()), quarantine
 
 
 def _field(header_name: str) -> Column:
@@ -311,9 +324,9 @@ def _has_header(header_name: str) -> Column:
     return F.array_position("header", header_name) > 0
 
 
-def ingest_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_sales(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed invoice lines of every sales file and the per-file malformed counts."""
-    good, q = _parsed_lines(lines, "sales")
+    good, q = _parsed_lines(lines, "sales", headers)
     h = {v: k for k, v in HEADER_MAP["sales"].items()}
     rows = good.select(
         "folder",
@@ -327,9 +340,9 @@ def ingest_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, q
 
 
-def ingest_stock(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_stock(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed stock rows; on_hand is null when the file has no on-hand column."""
-    good, q = _parsed_lines(lines, "stock")
+    good, q = _parsed_lines(lines, "stock", headers)
     h = {v: k for k, v in HEADER_MAP["stock"].items()}
     rows = good.select(
         "folder",
@@ -343,9 +356,9 @@ def ingest_stock(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, q
 
 
-def ingest_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_orders(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed purchase-order lines, open or not, with the ordered quantity when present."""
-    good, q = _parsed_lines(lines, "orders")
+    good, q = _parsed_lines(lines, "orders", headers)
     h = {v: k for k, v in HEADER_MAP["orders"].items()}
     rows = good.select(
         "folder",
@@ -360,9 +373,9 @@ def ingest_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, q
 
 
-def ingest_lots(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_lots(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed lot rows; the purchase date comes from its named column, else the 8th."""
-    good, q = _parsed_lines(lines, "lots")
+    good, q = _parsed_lines(lines, "lots", headers)
     h = {v: k for k, v in HEADER_MAP["lots"].items()}
     p = lot_date_position(F.col("header"))
     date_text = F.when(p.isNotNull(), F.try_element_at("fields", p.cast("int")))
@@ -386,10 +399,11 @@ def typed_from_exports(lines: DataFrame, statuses: tuple[str, ...] = OPEN_STATUS
     Returns (sales, stock, orders, lots, quarantine) where quarantine holds the
     malformed-line count of every file.
     """
-    sales, qs = ingest_sales(lines)
-    stock, qk = ingest_stock(lines)
-    orders, qo = ingest_orders(lines)
-    lots, ql = ingest_lots(lines)
+    headers = materialize(export_headers(lines))
+    sales, qs = ingest_sales(lines, headers)
+    stock, qk = ingest_stock(lines, headers)
+    orders, qo = ingest_orders(lines, headers)
+    lots, ql = ingest_lots(lines, headers)
     sales = sales.select(
         "folder", F.col("line_no").alias("src_order"), "product_code", "brand", "qty", "invoice_date",
         F.lit(None).cast("decimal(18,2)").alias("amount"),

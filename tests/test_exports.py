@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stockwise import jobs
 from stockwise.config import ReportConfig
 from stockwise.jobs import folder_reports
 from stockwise.sources import exports as ex
@@ -138,3 +139,44 @@ def test_require_passing_fails_clearly(spark):
         ex.require_passing(v, "f3")
     with pytest.raises(ValueError, match="is missing"):
         ex.require_passing(v, "nowhere")
+
+
+def test_lines_of_split_files_are_numbered_exactly(spark, tmp_path):
+    folder = tmp_path / "exp + a"
+    folder.mkdir()
+    texts = {"a.txt": [f"line {i} " + "x" * (i % 37) for i in range(3000)], "b.txt": ["é|", "", "last\r"], "c.txt": []}
+    for name, rows in texts.items():
+        (folder / name).write_bytes("\n".join(rows).encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = ex.read_export_files(spark, str(folder)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.folder for r in got} == {"exp + a"} and len(got) == 3003
+    assert all(bytes(r.payload).decode("latin-1") == texts[r.file_name][r.line_no - 1] for r in got)
+    assert len({(r.file_name, r.line_no) for r in got}) == 3003
+
+
+def _directory(tmp_path, folder: str) -> str:
+    out = tmp_path / folder
+    out.mkdir()
+    for (f, name), lines in FILES.items():
+        if f == folder:
+            (out / name).write_bytes("".join(line + "\n" for line in lines).encode("latin-1"))
+    (out / "notes.txt").write_text("not an export")
+    return str(out)
+
+
+def test_report_from_directory(spark, tmp_path):
+    import pytest
+
+    rows = {r.product_code: r for r in jobs.report_from_directory(spark, _directory(tmp_path, "f1")).collect()}
+    assert rows["A1"].total_qty == 15 and rows["A1"].lot_count == 1 and rows["A1"].po_number is None
+    assert rows["B2"].total_qty == 2 and len(rows) == 2 and "folder" not in rows["A1"]
+    with pytest.raises(ValueError, match="sales file TI-PBI_VendasProdutos.txt holds no data lines"):
+        jobs.report_from_directory(spark, _directory(tmp_path, "f2"))
+    with pytest.raises(ValueError, match="stock file CF_TI-PBI_Estoque.txt lacks columns Qtde Disponível"):
+        jobs.report_from_directory(spark, _directory(tmp_path, "f3"))
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError, match="holds none of the export files"):
+        jobs.report_from_directory(spark, str(tmp_path / "empty"))
