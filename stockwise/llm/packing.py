@@ -17,7 +17,9 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from stockwise.session import materialize
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARD_PIECES = 50_000
+# Text per shard when its tokens are moved too, some 4 million of them.
+SHARD_CHARS = 16 << 20
 
 # Splits text before byte-pair merging, as the published vocabulary of 50,256 byte-level tokens expects.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,12 +157,39 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS, shard_pieces: i
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Training sequences: sequence_id, length, doc_ids (in order) and ids, the tokens."""
-    numbered = materialize(token_pieces(docs, tokenizer, limit, with_ids=True).withColumn("row", F.monotonically_increasing_id()))
-    placed = pack_pieces(numbered.select("row", "length"), limit).drop("length")
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    packed = numbered.join(placed, "row").groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    return packed.select("sequence_id", "length", F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.ids").alias("ids"))
+    """Training sequences: sequence_id, length, doc_ids (in order) and ids, the tokens.
+
+    The tokens are shuffled once, to shards that a task packs and writes as a whole.
+    An empty table has no sequences; null and empty texts are packed as one token.
+    """
+    chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    shards = max(1, math.ceil(chars / SHARD_CHARS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        # Sorted, so that a rerun of a lost task packs alike.
+        shard = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
+        lengths = shard["length"].to_numpy()
+        sequences = best_two_fit(lengths.tolist(), limit)
+        order = np.concatenate(sequences)
+        placed, ends = shard.take(order), np.cumsum([0, *map(len, sequences)])
+        tokens = np.concatenate(([0], np.cumsum(lengths[order])))[ends]
+        lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.combine_chunks())
+        ids = pa.chunked_array([c.flatten() for c in placed["ids"].chunks], pa.int32())
+        columns = {
+            "sequence_id": pa.array((TaskContext.get().partitionId() << 32) + np.arange(len(sequences))),
+            "length": pa.array(np.diff(tokens)),
+            "doc_ids": lists(ends, placed["doc_id"]),
+            "ids": lists(tokens, ids),
+        }
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    pieces = token_pieces(docs, tokenizer, limit, with_ids=True).repartition(shards, "doc_id", "piece", "ids_crc32")
+    return pieces.mapInArrow(pack, "sequence_id long, length long, doc_ids array<long>, ids array<int>")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
