@@ -45,8 +45,8 @@ def repeated_rows(df: DataFrame, ignore: tuple[str, ...]) -> DataFrame:
     """
     cols = [c for c in df.columns if c not in ignore]
     # Hashes skip nulls, so the places of the nulls are hashed too.
-    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in cols])
-    hashes = {"_h1": F.xxhash64(*cols, nulls), "_h2": F.xxhash64(nulls, *reversed(cols))}
+    nulls = [F.col(c).isNull() for c in cols]
+    hashes = {"_h1": F.xxhash64(*cols, *nulls), "_h2": F.xxhash64(*nulls, *reversed(cols))}
     hashed = df.withColumns(hashes)
     again = hashed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     groups = hashed.join(again, list(hashes), "left_semi").groupBy(*cols)

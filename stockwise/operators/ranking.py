@@ -32,12 +32,19 @@ ROWS_PER_BUCKET_CONF = "stockwise.rowsPerBucket"
 
 
 def in_ranges(
-    df: DataFrame, order: list[Column], partition_by: tuple[str, ...] = (), rows_per_bucket: int | None = None
+    df: DataFrame,
+    order: list[Column],
+    partition_by: tuple[str, ...] = (),
+    rows_per_bucket: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
-    """``df``, written in ranges of some ``rows_per_bucket`` rows of the sort key, with the range in ``_bucket``."""
+    """``df``, written in ranges of some ``rows_per_bucket`` rows of the sort key, with the range in ``_bucket``.
+
+    ``rows`` is the number of rows, counted here if it is not given.
+    """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
-    ranges = max(1, -(-df.count() // rows_per_bucket))
+    ranges = max(1, -(-(df.count() if rows is None else rows) // rows_per_bucket))
     ranged = df.repartitionByRange(ranges, *[F.col(p) for p in partition_by], *order)
     return materialize(ranged.withColumn(BUCKET, F.spark_partition_id()))
 
@@ -48,6 +55,7 @@ def running_totals(
     measure: str | None,
     partition_by: tuple[str, ...] = (),
     rows_per_bucket: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``_running`` (running sum of ``measure`` in ``order``, current row included),
     ``_total`` (the sum over the partition) and ``_position`` (1-based row number).
@@ -59,7 +67,7 @@ def running_totals(
     read more than once, so callers should pass a written or cheap frame.
     """
     m = F.col(measure) if measure else F.lit(1).cast("bigint")
-    ranged = in_ranges(df, order, partition_by, rows_per_bucket)
+    ranged = in_ranges(df, order, partition_by, rows_per_bucket, rows)
     parts = [F.col(p) for p in partition_by]
     sums = ranged.groupBy(*partition_by, BUCKET).agg(F.sum(m).alias("_bsum"), F.count(F.lit(1)).alias("_bcount"))
     before = Window.partitionBy(*parts).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,9 +113,12 @@ def cumulative_share(
     m = F.col(measure)
     zero_rows = df.filter(m == 0)
     other = df.filter(m.isNull() | (m != 0))
-    r = running_totals(other, order, measure, partition_by, rows_per_bucket)
+    positive, rows = F.sum(F.when(m > 0, m)), None
+    if not partition_by:
+        # Three scalars per report reach the Spark driver.
+        rows, p, t = other.agg(F.count(F.lit(1)), positive, F.sum(m)).first()
+    r = running_totals(other, order, measure, partition_by, rows_per_bucket, rows)
     ranked = r.withColumn("share", _share(F.col("_running"), F.col("_total"))).drop("_running", "_total", "_position")
-    positive = F.sum(F.when(m > 0, m))
     if partition_by:
         stats = other.groupBy(*partition_by).agg(positive.alias("_p"), F.sum(m).alias("_t"))
         stats = stats.select(*[F.col(p).alias(f"_s_{p}") for p in partition_by], "_p", "_t")
@@ -115,8 +126,6 @@ def cumulative_share(
         z = zero_rows.join(stats, cond, "left")
         z = z.select(*df.columns, _share(F.coalesce("_p", F.lit(0)), F.col("_t")).alias("share"))
     else:
-        # Two scalars per report reach the Spark driver.
-        p, t = other.agg(positive, F.sum(m)).first()
         value = float(p or 0) / float(t) if t else None
         z = zero_rows.withColumn("share", F.lit(value).cast("double"))
     return ranked.unionByName(z)
