@@ -157,13 +157,14 @@ def fit_line_model(texts: list[str], good: np.ndarray, steps: int = 150, ridge:
 def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> LineModel:
     """Fit the model on documents with a quality label (1 good, 0 bad).
 
-    Uses all of them or, beyond ``max_docs``, a share chosen by a hash of the id.
+    Uses all of them or, beyond ``max_docs``, a share chosen by a hash of the id. Without
+    any, as in empty tables, the model knows nothing and gives every document 0.5.
     """
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
     sample = known.where(drawn(F.col("doc_id"), min(1.0, max_docs / max(1, known.count()))))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").toPandas()
     if rows.empty:
-        raise ValueError("no document has a quality label to learn from")
+        return LineModel(np.zeros(3 * N_FEATURES + 1), np.zeros((2, 2)), np.zeros(N_FEATURES), np.ones(N_FEATURES))
     return fit_line_model(rows["text"].fillna("").tolist(), rows["quality"].to_numpy())
 
 
