@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,16 @@ from stockwise.llm.text_arrays import slices
 SPACE = "▁"
 # Spaces only start pieces, so nothing merges across the end of a word.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# No piece is longer; suffixes are compared up to here.
-LONGEST = 16
-# Words whose encoding a task remembers between batches, some 100 MB.
-KNOWN_WORDS = 400_000
+# Words whose encoding a task remembers between batches, some 100 MB, and pairs of tokens, as much again.
+KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
 
 
 class PieceModel:
-    """The pieces of a byte-pair SentencePiece model with byte fallback."""
+    """The pieces of a byte-pair SentencePiece model with byte fallback.
+
+    A token is the number of a piece or, above those, of a character without a
+    piece. Every character of a piece has a piece of its own.
+    """
 
     def __init__(self, path: str):
         self.processor = sp = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -41,9 +43,15 @@ class PieceModel:
         self.ids = {t: i for i, t in enumerate(self.text) if not special(i)}
         self.score = {t: sp.get_score(i) for t, i in self.ids.items()}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.sorted = np.array(sorted(self.ids), dtype=f"U{LONGEST}")
+        self.lengths = np.array([len(t) for t in self.text])
+        self.longest = max(map(len, self.ids))
+        pieces = sorted(self.ids)
+        self.sorted = np.array(pieces)
+        self.sorted_ids = np.array([self.ids[t] for t in pieces])
+        # The last text of the same width that starts with the piece.
+        self.after = np.array([t.ljust(self.longest, "\U0010ffff") for t in pieces])
         self.known: dict[str, list[int]] = {}
-        self.stays = lru_cache(1 << 20)(self._stays)
+        self.pairs: dict[int, bool] = {}
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether merging the characters of ``left`` and ``right`` ends with just these two pieces."""
@@ -55,46 +63,77 @@ class PieceModel:
                 return parts == [x for x in (left, right) if x]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word, found together."""
-        text = "\0".join(words) + "\0"
-        codes = np.frombuffer((text + "\0" * LONGEST).encode("utf-32-le", "surrogatepass"), np.uint32)
-        windows = np.lib.stride_tricks.sliding_window_view(codes, LONGEST)[: len(text)]
-        suffixes = np.ascontiguousarray(windows).view(f"U{LONGEST}").ravel()
+    def stay(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """``_stays`` for every pair of tokens; a token of -1 before a piece stands for nothing."""
+        size = len(self.text)
+        pairs, of = np.unique((before + 1) * size + pieces, return_inverse=True)
+        pairs = pairs.tolist()
+        for pair in pairs:
+            if pair not in self.pairs:
+                left, right = pair // size - 1, pair % size
+                name = "" if left < 0 else self.text[left] if left < size else chr(left - size)
+                self.pairs[pair] = self._stays(name, self.text[right])
+        return np.array([self.pairs[p] for p in pairs], bool)[of]
+
+    def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and piece of every occurrence of every piece in a text, from its sorted suffixes."""
+        padded = np.append(codes, np.zeros(self.longest, np.uint32))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, self.longest)[: len(codes)]
+        suffixes = np.ascontiguousarray(windows).view(f"U{self.longest}").ravel()
         order = np.argsort(suffixes, kind="stable")
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self.sorted)
-        after = np.array([(p + "\U0010ffff")[:LONGEST] if len(p) < LONGEST else p for p in self.sorted], dtype=f"U{LONGEST}")
-        found = np.searchsorted(suffixes, after, "right") - low
-        starts = order[np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())]
-        pieces = np.repeat(np.arange(len(self.sorted)), found)
-        ends = starts + np.char.str_len(self.sorted)[pieces]
-        by_end = np.argsort(ends, kind="stable")
-        last: list[str | None] = [None] * (len(text) + 1)
-        names, edges = self.sorted.tolist(), zip(starts[by_end].tolist(), ends[by_end].tolist(), pieces[by_end].tolist())
-        edge, out, at, stays = next(edges, None), [], 0, self.stays
-        for word in words:
-            begin, at = at, at + len(word)
-            last[begin] = ""
-            for end in range(begin + 1, at + 1):
-                while edge and edge[1] == end:
-                    before = last[edge[0]] if edge[0] >= begin else None
-                    if before is not None and stays(before, names[edge[2]]):
-                        last[end] = names[edge[2]]
-                    edge = next(edges, None)
-                if text[end - 1] not in self.ids:
-                    last[end] = text[end - 1]
-            ids, end = [], at
-            while end > begin:
-                piece = last[end]
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-                end -= len(piece)
-            out.append(ids[::-1])
-            at += 1
-            while edge and edge[1] <= at:
-                edge = next(edges, None)
-        return out
+        found = np.searchsorted(suffixes, self.after, "right") - low
+        places = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+        return order[places], np.repeat(self.sorted_ids, found)
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, found together.
+
+        No merge crosses a place that lies inside no occurrence of a piece, so words
+        fall into parts there. All parts are relaxed at once, edge by edge in the
+        order of their ends, and then read backwards.
+        """
+        codes = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+        size, places = len(self.text), len(codes) + 1
+        starts, pieces = self.occurrences(codes)
+        ends = starts + self.lengths[pieces]
+        inside = np.cumsum(np.bincount(starts + 1, minlength=places) - np.bincount(ends, minlength=places)) > 0
+        part = np.maximum.accumulate(np.where(inside, 0, np.arange(places)))
+        depth = ends - part[starts]
+        by_depth = np.argsort(depth, kind="stable")
+        starts, ends, pieces = starts[by_depth], ends[by_depth], pieces[by_depth]
+        levels = np.flatnonzero(np.diff(depth[by_depth], prepend=-1, append=-1)).tolist()
+        # The token that ends at each place; a character without a piece stands for itself.
+        last = np.append(0, codes.astype(np.int64) + size)
+        reached = np.ones(places, bool)
+        reached[ends] = False
+        if len(self.pairs) > KNOWN_PAIRS:
+            self.pairs.clear()
+        for low, high in zip(levels, levels[1:]):
+            start, end, piece = starts[low:high], ends[low:high], pieces[low:high]
+            begins = ~inside[start]
+            fits = np.flatnonzero(begins | reached[start])
+            fits = fits[self.stay(np.where(begins, -1, last[start])[fits], piece[fits])]
+            last[end[fits]] = piece[fits]
+            reached[end[fits]] = True
+        taken, at = np.zeros(places, bool), np.flatnonzero(~inside)[1:]
+        while len(at):
+            taken[at] = True
+            tokens = last[at]
+            at = at - np.where(tokens < size, self.lengths[np.minimum(tokens, size - 1)], 1)
+            at = at[inside[at]]
+        tokens = last[taken].tolist()
+        stops = np.cumsum(taken)[np.cumsum([len(w) + 1 for w in words])].tolist()
+        return [self._with_bytes(tokens[a : b - 1]) for a, b in zip([0, *stops], stops)]
+
+    def _with_bytes(self, tokens: list[int]) -> list[int]:
+        """``tokens`` with characters that have no piece spelled in UTF-8."""
+        size = len(self.text)
+        if max(tokens, default=0) < size:
+            return tokens
+        spelled = ([t] if t < size else [self.bytes[b] for b in chr(t - size).encode("utf-8", "surrogatepass")] for t in tokens)
+        return [i for ids in spelled for i in ids]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
