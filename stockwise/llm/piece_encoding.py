@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import chain, pairwise
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -41,8 +43,13 @@ class PieceModel:
         special = lambda i: sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) or sp.is_byte(i)
         self.text = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         self.ids = {t: i for i, t in enumerate(self.text) if not special(i)}
-        self.score = {t: sp.get_score(i) for t, i in self.ids.items()}
+        # Merges with the lowest cost come first.
+        self.cost = {t: -sp.get_score(i) for t, i in self.ids.items()}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        # What each id stands for in a decoded text.
+        self.spelled = [t.encode() for t in self.text]
+        for byte, i in enumerate(self.bytes):
+            self.spelled[i] = bytes([byte])
         self.lengths = np.array([len(t) for t in self.text])
         self.longest = max(map(len, self.ids))
         pieces = sorted(self.ids)
@@ -55,13 +62,18 @@ class PieceModel:
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether merging the characters of ``left`` and ``right`` ends with just these two pieces."""
-        parts = [*left, *right]
-        while True:
-            merged = [(-self.score.get(a + b, -np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            cost, i = min(merged, default=(np.inf, 0))
-            if cost == np.inf:
-                return parts == [x for x in (left, right) if x]
+        parts, cost = [*left, *right], self.cost.get
+        costs = [cost(a + b, inf) for a, b in pairwise(parts)]
+        while costs and (least := min(costs)) < inf:
+            i = costs.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del costs[i]
+            # Only the merged part has new neighbours.
+            if i:
+                costs[i - 1] = cost(parts[i - 1] + parts[i], inf)
+            if i < len(costs):
+                costs[i] = cost(parts[i] + parts[i + 1], inf)
+        return parts == ([left, right] if left else [right])
 
     def stay(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """``_stays`` for every pair of tokens; a token of -1 before a piece stands for nothing."""
@@ -142,12 +154,11 @@ class PieceModel:
         different = list(dict.fromkeys(w for ws in words for w in ws if w not in self.known))
         if different:
             self.known.update(zip(different, self.encode_words(different)))
-        return [[i for w in ws for i in self.known[w]] for ws in words]
+        return [list(chain.from_iterable(map(self.known.__getitem__, ws))) for ws in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that stand for one character are put together again."""
-        first_byte = self.bytes[0]
-        data = b"".join(bytes([i - first_byte]) if 0 <= i - first_byte < 256 else self.text[i].encode() for i in ids)
+        data = b"".join(map(self.spelled.__getitem__, ids))
         return data.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
 
 
