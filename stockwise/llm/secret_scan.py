@@ -63,7 +63,7 @@ RULES = (
     Rule("private_key", PRIVATE_KEY, version=2, base=False),
 )
 
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string,base:boolean>>"
+SPAN = "array<struct<start:int,rank:int,end:int,kind:string,base:boolean,rule:string>>"
 
 
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -88,6 +88,7 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.base).alias("base"),
+            F.lit(rule.id).alias("rule"),
         )
         long_enough = F.char_length(x["part"]) >= rule.min_length
         found = F.when(long_enough, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
@@ -148,7 +149,7 @@ def blob_findings(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     return (
         scan_blobs(_versions(docs), ledger, rules)
         .select("blob", F.explode("spans").alias("span"))
-        .where(F.col("span.kind").isin([r.kind for r in rules]))
+        .where(F.col("span.rule").isin([r.id for r in rules]))
         .groupBy("blob")
         .agg(F.array_sort(F.collect_set("span")).alias("spans"))
     )
