@@ -125,15 +125,18 @@ def read_export_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     lines = materialize(placed)
     blocks = lines.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.withColumn("_shift", F.coalesce(before, F.lit(0)) - F.col("_first") + 1)
     # File paths come URL-encoded, but with their plus signs as they are.
     name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    return lines.join(blocks, ["_file", "_block"]).select(
+    blocks = blocks.select(
+        "_file",
+        "_block",
         F.regexp_extract(name, r"([^/]+)/[^/]+$", 1).alias("folder"),
         F.regexp_extract(name, r"([^/]+)$", 1).alias("file_name"),
-        (F.col("_row") + F.col("_shift")).alias("line_no"),
-        "payload",
+        (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
+    # Names are taken once per block, and written out the blocks are known to be few: the lines stay where they are.
+    located = lines.join(materialize(blocks), ["_file", "_block"])
+    return located.select("folder", "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "payload")
 
 
 def read_directory(spark: SparkSession, directory: str) -> DataFrame:

@@ -180,3 +180,12 @@ def test_report_from_directory(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError, match="holds none of the export files"):
         jobs.report_from_directory(spark, str(tmp_path / "empty"))
+
+
+def test_file_names_are_not_taken_line_by_line(spark, tmp_path):
+    (tmp_path / "a b+c.txt").write_bytes(b"h\n1\n2\n")
+    lines = ex.read_export_files(spark, str(tmp_path / "*.txt"))
+    assert sorted((r.file_name, r.line_no, bytes(r.payload)) for r in lines.collect()) == [
+        ("a b+c.txt", 1, b"h"), ("a b+c.txt", 2, b"1"), ("a b+c.txt", 3, b"2")
+    ]
+    assert "regexp_extract" not in lines._jdf.queryExecution().optimizedPlan().toString()
