@@ -29,8 +29,8 @@ SIMILARITY = 0.8
 SAMPLES, SAMPLE_WORDS = 8, 4
 # Lines of at most so many different words take a sample after each of them, as fixed points would miss too many changes.
 FEW_WORDS = 12
-# Longer lines must not differ in more words than this, which bounds the cost of comparing them.
-MAX_EDITS = 1000
+# Of lines with more words, those whose sets of words differ too much are told apart by these before edits are counted.
+MANY_WORDS = 1000
 # Words per run by which unlike lines of a bucket are parted, round by round; the last round takes whole lines.
 SPLIT_RUNS = (1, 2, 4, 8, 16, 32, 64, None)
 
@@ -107,7 +107,18 @@ def first_run(codes: Column, words: int | None) -> Column:
 
 def edits_allowed(codes: Column, other: Column) -> Column:
     longest = F.greatest(F.char_length(codes), F.char_length(other))
-    return F.least(F.floor(longest * round(100 * (1 - SIMILARITY)) / 100), F.lit(MAX_EDITS)).cast("int")
+    return F.floor(longest * round(100 * (1 - SIMILARITY)) / 100).cast("int")
+
+
+def few_edits(codes: Column, other: Column, most: Column) -> Column:
+    """Whether at most ``most`` words must be edited to make two lines equal.
+
+    Each word that only one line has takes an edit, which rules out most long
+    lines that are unlike at little cost.
+    """
+    lacking = lambda a, b: F.size(F.array_except(F.split(a, ""), F.split(b, "")))
+    apart = (F.char_length(codes) > MANY_WORDS) & (F.greatest(lacking(codes, other), lacking(other, codes)) > most)
+    return F.when(apart, False).otherwise(F.call_function("levenshtein", codes, other, most) >= 0)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +143,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
             texts = materialize(found.select("key", word_codes(line_words(F.col("said"))).alias("codes")))
         pairs = met.join(texts, "key").join(texts.toDF("hub", "other"), "hub")
         pairs = pairs.withColumn("most", edits_allowed(F.col("codes"), F.col("other")))
-        alike = F.expr("levenshtein(codes, other, most) >= 0")
+        alike = few_edits(F.col("codes"), F.col("other"), F.col("most"))
         run = F.when(~alike, first_run(F.col("codes"), words))
         rated = materialize(pairs.select("key", "hub", "buckets", run.alias("run")))
         new = rated.where("run IS NULL").select(F.col("key").alias("a"), F.col("hub").alias("b"))
