@@ -27,13 +27,16 @@ from stockwise.operators.inventory import typed_sales
 BATCH_COLUMN = "batch_id"
 
 
-def invoice_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Invoice lines arriving as Parquet files in ``landing``, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def invoice_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Invoice lines arriving as Parquet files in ``landing``, oldest file first.
+
+    A micro-batch takes all files that are new, or at most ``files_per_batch``. Each one
+    has a fixed cost, so a limit makes a backlog of many files slow.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def demand_updates(lines: DataFrame) -> DataFrame:
