@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions import (
@@ -34,22 +34,34 @@ AUDIT_RULES = {
     "po_lines": (None, None, ("src_order",)),
     "stock_lots": ("lot_qty", ("last_purchase_date", "lots"), ("src_order",)),
 }
+# Bits that mark the hashes of repeated rows: 16 MB, however large the table is.
+MARKS = 1 << 27
+
+
+def _marked(bits: Column, position: Column) -> Column:
+    """Whether a bitmap of ``bitmap_construct_agg`` has the bit at ``position``."""
+    byte = F.substring(bits, (F.floor(position / 8) + 1).cast("int"), F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
 
 
 def repeated_rows(df: DataFrame, ignore: tuple[str, ...]) -> DataFrame:
     """Groups of at least two rows that are equal on all columns but ``ignore`` (nulls equal).
 
-    Returns the compared columns, first_src_order and copies. Rows are counted by a
-    128-bit hash, so two numbers per row are shuffled instead of the whole row;
-    only rows whose hash repeats are then compared in full.
+    Returns the compared columns, first_src_order and copies. Rows are counted by a hash,
+    so one number per row is shuffled instead of the whole row. Hashes that repeat are
+    marked in a bitmap of bounded size, which is sent to the rows; only rows with a marked
+    hash are then shuffled and compared in full.
     """
     cols = [c for c in df.columns if c not in ignore]
     # Hashes skip nulls, so the places of the nulls are hashed too.
-    nulls = [F.col(c).isNull() for c in cols]
-    hashes = {"_h1": F.xxhash64(*cols, *nulls), "_h2": F.xxhash64(*nulls, *reversed(cols))}
-    hashed = df.withColumns(hashes)
-    again = hashed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    groups = hashed.join(again, list(hashes), "left_semi").groupBy(*cols)
+    hashed = df.withColumn("_hash", F.xxhash64(*cols, *(F.col(c).isNull() for c in cols)))
+    mark = F.pmod("_hash", F.lit(MARKS))
+    bucket, position = F.bitmap_bucket_number(mark).alias("_bucket"), F.bitmap_bit_position(mark).alias("_position")
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(bucket, position)
+    # Dealt out by bucket first, as partial bitmaps would be larger than the marks in them.
+    marks = again.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_position").alias("_bits"))
+    placed = hashed.select(*cols, "src_order", bucket, position).join(F.broadcast(marks), "_bucket")
+    groups = placed.where(_marked(F.col("_bits"), F.col("_position"))).groupBy(*cols)
     return groups.agg(F.min("src_order").alias("first_src_order"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
