@@ -5,10 +5,10 @@ unit of weight has its own region, on which hashed darts fall at hashed ranks, t
 same in every document. A document keeps the earliest dart per coordinate, so two
 documents agree on a coordinate with the probability of their weighted similarity.
 Documents that agree on a whole band of coordinates are candidates. Within a band's
-bucket, documents are compared with its first document, and those unlike it with
-the next one, so that a large group of copies costs a link per member
-instead of all pairs. Signatures only rule out what is clearly unlike; the shingles
-themselves decide.
+bucket, documents are first compared with one of them, so that a large group of
+copies costs a link per member instead of all pairs. Then all pairs are compared that
+share a bucket but no group yet. Signatures only rule out what is clearly unlike; the
+shingles themselves decide.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Power of two. The similarity estimate has a standard error of 0.025 at 0.8.
 COORDINATES = 256
-# 20 bands of 6 coordinates find 99.8 % of the pairs at similarity 0.8.
-BANDS, BAND = 20, 6
-# Taken off the threshold, so that only estimates over three standard errors low keep two documents from the exact comparison.
-TOLERANCE = 0.08
-# Levels of smaller buckets that one round takes at most.
-MOST_LEVELS = 8
+# 42 bands of 6 coordinates find all but 3 in a million pairs at similarity 0.8.
+BANDS, BAND = 42, 6
+# Taken off the threshold, so that only estimates four standard errors low keep two documents from the exact comparison.
+TOLERANCE = 0.1
+# Documents of a bucket that are compared at once with as many others; larger buckets are dealt over several tasks.
+BLOCK = 256
+# Shingle hashes of up to 32 MB are sent to the pairs; a few texts can have so many pairs that shuffling them would be slow.
+FEW_UNITS = 1 << 22
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -129,68 +131,88 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-def shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Weighted similarity of two texts: the shingles they share, of all that either has."""
-    found = []
-    for at, texts in slices(a.tolist(), 1 << 19):
-        (x, x_of, _), (y, y_of, _) = shingle_weights(texts), shingle_weights(b.iloc[at : at + len(texts)].tolist())
-        # Each text's units are different, so a unit of one pair is in the other text once or not at all.
-        both = np.isin(mix(x + x_of.astype(np.uint64) * _STEP), mix(y + y_of.astype(np.uint64) * _STEP))
-        shared, x_size, y_size = (np.bincount(of, minlength=len(texts)) for of in (x_of[both], x_of, y_of))
-        found.append(shared / (x_size + y_size - shared))
-    return pd.Series(np.concatenate(found) if found else np.zeros(0))
+def text_units(texts: DataFrame) -> DataFrame:
+    """row and units, the hashes of a text's units of weight, of ``texts`` (row, words)."""
+
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at, words in slices(frame["words"].tolist(), 1 << 19):
+                units, text_of, _ = shingle_weights(words)
+                each = np.split(units.view(np.int64), np.searchsorted(text_of, np.arange(1, len(words))))
+                yield pd.DataFrame({"row": frame["row"].iloc[at : at + len(words)].to_numpy(), "units": each})
+
+    return texts.select("row", "words").mapInPandas(hashed, "row long, units array<long>")
+
+
+def similar_texts(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose ``texts`` (row, words) share enough of the shingles that either has."""
+    pairs = materialize(pairs)
+    # Written out, the ids have a known size: Spark sends them to the texts if they are few.
+    needed = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("row"))
+    units = materialize(text_units(texts.join(needed, "row", "left_semi")))
+    if (units.agg(F.sum(F.size("units"))).first()[0] or 0) <= FEW_UNITS:
+        units = F.broadcast(units)
+    # Pairs are small but take long to compare, so they are dealt over all tasks.
+    dealt = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    checked = dealt.join(units.toDF("a", "units"), "a").join(units.toDF("b", "other"), "b")
+    # A text's units are all different.
+    shared = F.size(F.array_intersect("units", "other"))
+    return materialize(checked.where(shared / (F.size("units") + F.size("other") - shared) >= similarity).select("a", "b"))
+
+
+def likely_between_groups(met: DataFrame, groups: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group, with an estimated similarity of ``least`` or more.
+
+    ``met`` has row and bucket, ``groups`` node and component, ``signatures`` row and signature.
+    Of each such pair, one document is outside the bucket's largest group, so only those are
+    compared with all others of the bucket, block by block.
+    """
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for r in frame.itertuples():
+                x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (r.signatures, r.other_signatures))
+                apart = (r.parts[:, None] != r.other_parts) & ((r.other_parts == r.main) | (r.rows[:, None] < r.other_rows))
+                i, j = np.nonzero(apart)
+                for at in range(0, len(i), 1 << 14):
+                    a, b = i[at : at + (1 << 14)], j[at : at + (1 << 14)]
+                    likely = ((x[a] == y[b]).mean(axis=1) - 1 / 256) / (1 - 1 / 256) >= least
+                    yield pd.DataFrame({"a": r.rows[a[likely]], "b": r.other_rows[b[likely]]})
+
+    placed = met.join(groups.withColumnRenamed("node", "row"), "row", "left")
+    placed = materialize(placed.select("row", "bucket", F.coalesce("component", "row").alias("part")))
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
+    members = placed.join(parts, "bucket").join(signatures, "row")
+
+    def blocks(rows: DataFrame, size: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("row"), F.ceil(F.expr(size) / BLOCK)).alias("block")
+        listed = rows.groupBy("bucket", "main", block).agg(F.collect_list(F.struct("row", "part", "signature")).alias("m"))
+        return listed.select("bucket", "main", F.col("m.row").alias("rows"), F.col("m.part").alias("parts"), F.col("m.signature").alias("signatures"))
+
+    others = blocks(members, "n").drop("main").toDF("bucket", "other_rows", "other_parts", "other_signatures")
+    found = blocks(members.where("part <> main"), "n - most").join(others, "bucket").drop("bucket").mapInPandas(compare, "a long, b long")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def similar_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between rows of ``signed`` (row, signature, buckets) that join similar ones into groups.
 
-    ``texts`` (row, words) has their words.
-
-    Each round compares every bucket's documents with a hub, one of them. Those
-    unlike it meet again in smaller buckets, split by two coordinates that no band
-    uses, until no bucket holds two. Similar documents mostly agree there and others
-    do not, so buckets shrink geometrically. As fewer documents are left, a round
-    takes twice as many such levels of buckets at once, each with its own hubs.
+    ``texts`` (row, words) has their words. Each bucket's documents are compared with its
+    first, the hub, which joins most of a large group. Then every other pair that shares a
+    bucket is compared, unless links already join the two.
     """
     signatures = signed.select("row", "signature")
-    likely = (F.col("row") != F.col("hub")) & (F.pandas_udf(agreement, "double")("signature", "other") >= similarity - TOLERANCE)
-    alike = F.pandas_udf(shared_shingles, "double")("words", "other") >= similarity
-    links, unused = signed.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0), BANDS * BAND
-    open_rows = signed.select("row", F.explode("buckets").alias("bucket"), F.lit(b"").alias("ahead"))
-    # Levels of this round and the next; the first two rounds link most groups, whose members would be hubs in vain.
-    levels, more, at = 1, 1, unused
-    while True:
-        # The first document is the hub, and on further levels one by hash: each level has other hubs, the same in all bands.
-        key = lambda level: F.struct(level.alias("level"), F.xxhash64("bucket", F.substring("ahead", F.lit(1), 2 * level), level).alias("key"))
-        placed = open_rows.select("row", "bucket", F.explode(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), key)).alias("at"))
-        placed = placed.select("row", "bucket", "at.*")
-        first = F.min_by("row", F.struct(F.when(F.col("level") > 0, F.xxhash64("row", "level")), "row")).alias("hub")
-        hubs = placed.groupBy("key").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-        pairs = placed.join(hubs, "key").groupBy("row", "hub").agg(F.collect_set("bucket").alias("shared"))
-        pairs = pairs.join(signatures, "row").join(signatures.select(F.col("row").alias("hub"), F.col("signature").alias("other")), "hub")
-        if at + 2 * (levels + more) > COORDINATES:
-            at = unused
-        ahead = F.substring("signature", at + 1, 2 * (levels + more)).alias("ahead")
-        compared = materialize(pairs.select("row", "hub", "shared", likely.alias("likely"), ahead))
-        if compared.isEmpty():
-            break
-        close = compared.where("likely").select("row", "hub")
-        # Written out, the ids have a known size: Spark sends them to the texts if they are few.
-        needed = materialize(close.select("row").union(close.select("hub")).distinct())
-        words = texts.join(needed, "row", "left_semi")
-        checked = close.join(words, "row").join(words.toDF("hub", "other"), "hub")
-        found = materialize(checked.select("row", "hub", alike.alias("alike")).where("alike").drop("alike"))
-        links = links.union(found)
-        # A document leaves a bucket as its hub, or linked to its hub.
-        settled = compared.join(found.withColumn("linked", F.lit(True)), ["row", "hub"], "left")
-        settled = settled.withColumn("done", F.col("linked").isNotNull() | (F.col("row") == F.col("hub")))
-        buckets = lambda which: F.flatten(F.collect_list(F.when(which, F.col("shared"))))
-        left = settled.groupBy("row").agg(F.array_except(buckets(~F.col("done")), buckets(F.col("done"))).alias("left"), F.first("ahead").alias("ahead"))
-        left = left.select("row", F.explode("left").alias("bucket"), "ahead")
-        used = F.substring("ahead", 1, 2 * levels)
-        open_rows = left.select("row", F.xxhash64("bucket", used).alias("bucket"), F.substring("ahead", 2 * levels + 1, 2 * more).alias("ahead"))
-        levels, more, at = more, min(2 * more, MOST_LEVELS), at + 2 * levels
-    return links
+    buckets = signed.select("row", F.explode("buckets").alias("bucket"))
+    hubs = buckets.groupBy("bucket").agg(F.min("row").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = materialize(buckets.join(hubs, "bucket"))
+    pairs = met.where("row <> hub").select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = pairs.join(signatures.toDF("a", "signature"), "a").join(signatures.toDF("b", "other"), "b")
+    least = similarity - TOLERANCE
+    likely = pairs.where(F.pandas_udf(agreement, "double")("signature", "other") >= least).select("a", "b")
+    links = similar_texts(likely, texts, similarity)
+    rest = likely_between_groups(met.drop("hub"), connected_components(links), signatures, least)
+    return links.union(similar_texts(rest, texts, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
