@@ -5,13 +5,13 @@ search. The others are similar if at most a fifth of their words must be edited
 make them equal. Candidates are lines that agree on one of several samples of their
 words: the hashes of a line's words lie on a ring, and each sample is the few words
 that follow a fixed point of it. Samples only choose what is compared; the edit
-similarity alone decides. Everything is built from Spark's own functions.
+similarity alone decides. All lines that agree on a sample are compared with one of
+them, then with each other, unless links already join them or their words differ too
+much. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +31,12 @@ SAMPLES, SAMPLE_WORDS = 8, 4
 FEW_WORDS = 12
 # Of lines with more words, those whose sets of words differ too much are told apart by these before edits are counted.
 MANY_WORDS = 1000
-# Words per run by which unlike lines of a bucket are parted, round by round; the last round takes whole lines.
-SPLIT_RUNS = (1, 2, 4, 8, 16, 32, 64, None)
+# Larger buckets are split by runs of words if that leaves fewer pairs.
+MOST_LINES = 2048
+# Lines of a bucket that one task compares with all others of it.
+BLOCK = 256
+# At most a fifth of the words are edited, so similar lines of more than SHORT words share a run of RUN words.
+RUN, SHORT = 3, 6
 
 
 def normalize_line(line: Column) -> Column:
@@ -49,7 +53,9 @@ def normalize_line(line: Column) -> Column:
 def line_words(said: Column) -> Column:
     """The words of a normalised line as an array."""
     apart = F.trim(F.regexp_replace(F.regexp_replace(said, UNSPACED, " $1 "), " {2,}", " "))
-    return F.split(F.when(said.rlike(FAR_LETTER) & said.rlike(UNSPACED), apart).otherwise(said), " ")
+    # Text of one byte per letter needs no search.
+    far = (F.octet_length(said) > F.char_length(said)) & said.rlike(FAR_LETTER)
+    return F.split(F.when(far & said.rlike(UNSPACED), apart).otherwise(said), " ")
 
 
 def word_codes(words: Column) -> Column:
@@ -78,36 +84,40 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def sample_buckets(said: Column) -> Column:
     """The hashes of a line's samples, without repeats."""
-    points = [(n << 64) // SAMPLES - (1 << 63) for n in range(SAMPLES)]
-
-    def before(point: int) -> Callable[[Column], Column]:
-        return lambda word: word < point
 
     def samples(ring: Column) -> Column:
         twice, words = F.concat(ring, ring), F.least(F.size(ring), F.lit(SAMPLE_WORDS))
-        first = F.array(*(F.size(F.filter(ring, before(point))) for point in points))
-        starts = F.when(F.size(ring) <= FEW_WORDS, F.sequence(F.lit(0), F.size(ring) - 1)).otherwise(first)
+        # The points part the ring into equal arcs. A sample starts at the first word of an arc; one without words adds none.
+        arcs = F.transform(ring, lambda word: F.shiftright(word, 64 - (SAMPLES - 1).bit_length()))
+        places = F.sequence(F.lit(0), F.size(ring) - 1)
+        firsts = F.transform(F.array_distinct(arcs), lambda arc: (F.array_position(arcs, arc) - 1).cast("int"))
+        starts = F.when(F.size(ring) <= FEW_WORDS, places).otherwise(firsts)
         return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(twice, start + 1, words))))
 
     ring = F.sort_array(F.array_distinct(F.transform(line_words(said), lambda w: F.xxhash64(w))))
     return F.transform(F.array(ring), samples)[0]
 
 
-def first_run(codes: Column, words: int | None) -> Column:
-    """The smallest hash of a line's runs of ``words`` words, or the hash of the whole line."""
-    if words is None:
-        return F.xxhash64(codes)
+def word_bits(codes: Column) -> Column:
+    """A 64-bit set of a line's words. An edit changes at most two of its bits."""
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(code) % 64)
+    return F.aggregate(F.split(codes, ""), F.lit(0).cast("long"), lambda bits, code: bits.bitwiseOR(bit(code)))
+
 
-    def smallest(each: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(each) - words + 1, F.lit(1)))
-        return F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(each, i, words), F.lit(words))))
+def word_runs(codes: Column) -> Column:
+    """The hashes of all runs of RUN words, and a fixed one for short lines: similar lines have at least one in common."""
 
-    return F.transform(F.array(F.split(codes, "")), smallest)[0]
+    def runs(each: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(each) - RUN + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(each, i, RUN)))
 
+    found = F.transform(F.array(F.split(codes, "")), runs)[0]
+    return F.array_distinct(F.when(F.char_length(codes) <= SHORT, F.array_append(found, F.lit(0).cast("long"))).otherwise(found))
 
-def edits_allowed(codes: Column, other: Column) -> Column:
-    longest = F.greatest(F.char_length(codes), F.char_length(other))
-    return F.floor(longest * round(100 * (1 - SIMILARITY)) / 100).cast("int")
+
+def edits_allowed(size: Column, other: Column) -> Column:
+    """How many words similar lines of ``size`` and ``other`` words may differ in."""
+    return F.floor(F.greatest(size, other) * round(100 * (1 - SIMILARITY)) / 100).cast("int")
 
 
 def few_edits(codes: Column, other: Column, most: Column) -> Column:
@@ -121,38 +131,70 @@ def few_edits(codes: Column, other: Column, most: Column) -> Column:
     return F.when(apart, False).otherwise(F.call_function("levenshtein", codes, other, most) >= 0)
 
 
+def unlinked(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (bucket, part, key) in buckets of several parts, with main, the largest part, and n, the bucket's rows.
+
+    Of buckets with the same lines, which copies with small changes often share, one stays.
+    """
+    lines = F.bit_xor(F.xxhash64("key")).alias("lines")
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"), lines).groupBy("bucket")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.bit_xor("lines").alias("lines"))
+    one = parts.where("n > most").groupBy("lines", "n").agg(F.min_by(F.struct("bucket", "main"), "bucket").alias("one"))
+    return placed.join(one.select("one.*", "n"), "bucket")
+
+
+def links_between_groups(met: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines that share a bucket but no group.
+
+    ``met`` has key and buckets, ``groups`` node and component, ``texts`` key and codes.
+    Of each such pair, one line is outside the bucket's largest group, so only those are
+    compared with the bucket's other lines. Blocks of them are dealt over the tasks.
+    """
+    placed = met.select("key", F.explode("buckets").alias("bucket")).join(groups.withColumnRenamed("node", "key"), "key", "left")
+    placed = materialize(unlinked(placed.select("key", "bucket", F.coalesce("component", "key").alias("part"))))
+    needed = placed.select("key").distinct()
+    codes = materialize(texts.join(needed, "key", "left_semi").withColumn("bits", word_bits(F.col("codes"))))
+    runs = placed.where(F.col("n") > MOST_LINES).join(codes, "key")
+    runs = materialize(runs.select("key", "part", "bucket", "n", F.explode(word_runs(F.col("codes"))).alias("run")))
+    pairs = runs.groupBy("bucket", "n", "run").agg(F.count("*").alias("lines")).groupBy("bucket", "n").agg(F.sum(F.expr("lines * lines")).alias("pairs"))
+    splits = materialize(pairs.where("pairs < n * n").select("bucket"))
+    split = unlinked(runs.join(splits, "bucket", "left_semi").select("key", F.xxhash64("bucket", "run").alias("bucket"), "part"))
+    members = placed.join(splits, "bucket", "left_anti").unionByName(split).join(codes.select("key", "bits", F.char_length("codes").alias("size"), "codes"), "key")
+    members = materialize(members.withColumn("blocks", F.ceil(F.col("n") / BLOCK)))
+    outside = members.where("part <> main").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    others = members.select("bucket", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), F.struct("key", "part", "bits", "size", "codes").alias("other"))
+    apart = F.expr("part <> other.part AND (other.part = main OR other.key > key)")
+    most = edits_allowed(F.col("size"), F.col("other.size"))
+    close = (F.abs(F.col("size") - F.col("other.size")) <= most) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= 2 * most)
+    alike = F.when(apart & close, few_edits(F.col("codes"), F.col("other.codes"), most)).otherwise(False)
+    # Blocks are small but take long to compare, so their number of tasks is fixed.
+    tasks = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outside, others = (rows.repartition(tasks, "bucket", "block") for rows in (outside, others))
+    found = outside.join(others, ["bucket", "block"]).where(alike)
+    return materialize(found.select(F.col("key").alias("a"), F.col("other.key").alias("b")))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of different lines with at least 80 % edit similarity.
 
-    Each line is compared with one line of each of its buckets, the hub. Those unlike
-    it meet again in buckets split by a run of words. Runs double in length until they are
-    whole lines, so the rounds end even if all lines consist of the same words.
+    Each line is compared with one line of each of its buckets, the hub, which joins most
+    of a large group. Then every other pair that shares a bucket is compared, unless links
+    already join the two.
     """
     long_lines = lines.where(F.char_length("said") >= MIN_CHARS).select("key", "said")
     sampled = long_lines.select("key", sample_buckets(F.col("said")).alias("buckets")).dropDuplicates(["key"])
-    waiting, links, texts = sampled.select("key", F.explode("buckets").alias("bucket")), None, None
-    for words in SPLIT_RUNS:
-        # Most lines are alone in most buckets, so only one shuffle moves them all.
-        hub = F.min("key").over(Window.partitionBy("bucket"))
-        met = waiting.select("key", "bucket", hub.alias("hub")).where("key <> hub")
-        met = materialize(met.groupBy("key", "hub").agg(F.collect_list("bucket").alias("buckets")))
-        if texts is None:
-            # Lines that meet in a later round have all met one in the first.
-            compared = met.select("key").union(met.select("hub")).distinct()
-            found = long_lines.join(compared, "key", "left_semi").dropDuplicates(["key"])
-            texts = materialize(found.select("key", word_codes(line_words(F.col("said"))).alias("codes")))
-        pairs = met.join(texts, "key").join(texts.toDF("hub", "other"), "hub")
-        pairs = pairs.withColumn("most", edits_allowed(F.col("codes"), F.col("other")))
-        alike = few_edits(F.col("codes"), F.col("other"), F.col("most"))
-        run = F.when(~alike, first_run(F.col("codes"), words))
-        rated = materialize(pairs.select("key", "hub", "buckets", run.alias("run")))
-        new = rated.where("run IS NULL").select(F.col("key").alias("a"), F.col("hub").alias("b"))
-        links = new if links is None else links.union(new)
-        unlike = rated.where("run IS NOT NULL").select("key", "run", F.explode("buckets").alias("bucket"))
-        waiting = unlike.select("key", F.xxhash64("bucket", "run").alias("bucket"))
-        if waiting.isEmpty():
-            break
-    return links
+    # Most lines are alone in most buckets, so only one shuffle moves them all.
+    hub = F.min("key").over(Window.partitionBy("bucket"))
+    met = sampled.select("key", F.explode("buckets").alias("bucket")).select("key", "bucket", hub.alias("hub")).where("key <> hub")
+    met = materialize(met.groupBy("key", "hub").agg(F.collect_list("bucket").alias("buckets")))
+    compared = met.select("key").union(met.select("hub")).distinct()
+    found = long_lines.join(compared, "key", "left_semi").dropDuplicates(["key"])
+    texts = materialize(found.select("key", word_codes(line_words(F.col("said"))).alias("codes")))
+    pairs = met.select("key", "hub").join(texts, "key").join(texts.toDF("hub", "other"), "hub")
+    most = edits_allowed(F.char_length("codes"), F.char_length("other"))
+    alike = pairs.where(few_edits(F.col("codes"), F.col("other"), most))
+    links = materialize(alike.select(F.col("key").alias("a"), F.col("hub").alias("b")))
+    return links.union(links_between_groups(met, connected_components(links), texts))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
