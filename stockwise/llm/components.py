@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.session import materialize
+from stockwise.session import materialize, staged
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -13,6 +13,7 @@ def _nearest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
 
 
+@staged
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per node of ``links`` (a long, b long): node and component, its smallest node.
 

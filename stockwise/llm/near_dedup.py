@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockwise.llm.components import connected_components
 from stockwise.llm.text_arrays import joined, mix, slices, span_hashes, word_spans
-from stockwise.session import materialize
+from stockwise.session import materialize, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -160,41 +160,104 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
     return materialize(checked.where(shared / (F.size("units") + F.size("other") - shared) >= similarity).select("a", "b"))
 
 
-def likely_between_groups(met: DataFrame, groups: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no group, with an estimated similarity of ``least`` or more.
+def block_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Blocks of each bucket's rows outside its main part, each beside every block of the bucket's rows.
 
-    ``met`` has row and bucket, ``groups`` node and component, ``signatures`` row and signature.
-    Of each such pair, one document is outside the bucket's largest group, so only those are
-    compared with all others of the bucket, block by block.
+    ``members`` has bucket, main, part, row and ``columns``. They become lists: rows, parts
+    and ``columns``, and other_rows, other_parts and so on.
+    """
+    names = ["row", "part", *columns]
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+
+    def blocks(rows: DataFrame, prefix: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / BLOCK)).alias("block")
+        listed = rows.groupBy("bucket", "main", block).agg(F.collect_list(F.struct(*names)).alias("m"))
+        return listed.select("bucket", "main", *(F.col(f"m.{c}").alias(f"{prefix}{c}s") for c in names))
+
+    members = members.join(sizes, "bucket")
+    return blocks(members.where("part <> main"), "").join(blocks(members, "other_").drop("main"), "bucket")
+
+
+def _apart(r) -> np.ndarray:
+    """Which rows of two blocks are in different parts; of two rows outside the main part, only one order counts."""
+    return (r.parts[:, None] != r.other_parts) & ((r.other_parts == r.main) | (r.rows[:, None] < r.other_rows))
+
+
+def likely_members(members: DataFrame, least: float) -> DataFrame:
+    """The bucket and row of ``members`` that have a likely partner in another part of the bucket.
+
+    Likely means an estimated similarity of ``least`` or more. Two documents that share
+    several buckets are partners in the first of them only.
     """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for r in frame.itertuples():
                 x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (r.signatures, r.other_signatures))
-                apart = (r.parts[:, None] != r.other_parts) & ((r.other_parts == r.main) | (r.rows[:, None] < r.other_rows))
-                i, j = np.nonzero(apart)
+                met, others_met = np.stack(r.bucketss), np.stack(r.other_bucketss)
+                i, j = np.nonzero(_apart(r))
+                found = [np.zeros(0, np.int64)]
                 for at in range(0, len(i), 1 << 14):
                     a, b = i[at : at + (1 << 14)], j[at : at + (1 << 14)]
                     likely = ((x[a] == y[b]).mean(axis=1) - 1 / 256) / (1 - 1 / 256) >= least
-                    yield pd.DataFrame({"a": r.rows[a[likely]], "b": r.other_rows[b[likely]]})
+                    a, b = a[likely], b[likely]
+                    first = met[a, (met[a] == others_met[b]).argmax(axis=1)] == r.bucket
+                    found += [r.rows[np.unique(a[first])], r.other_rows[np.unique(b[first])]]
+                rows = np.unique(np.concatenate(found))
+                yield pd.DataFrame({"bucket": np.full(len(rows), r.bucket), "row": rows})
+
+    return block_pairs(members, "signature", "buckets").mapInPandas(compare, "bucket long, row long").distinct()
+
 
+def links_between_parts(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the parts of each bucket that hold similar documents, by the ``units`` of ``members``.
+
+    Two blocks get only links that join parts which no other link between them has joined, fewer than they have rows.
+    """
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for r in frame.itertuples():
+                sizes, other_sizes = (np.array([len(u) for u in s]) for s in (r.unitss, r.other_unitss))
+                _, codes = np.unique(np.concatenate([*r.unitss, *r.other_unitss]), return_inverse=True)
+                each, others = np.split(codes[: sizes.sum()], np.cumsum(sizes)[:-1]), codes[sizes.sum() :]
+                starts, own = np.cumsum(other_sizes) - other_sizes, np.zeros(len(codes), np.int64)
+                groups, other_groups = r.parts.copy(), r.other_parts.copy()
+                for i, apart in enumerate(_apart(r)):
+                    apart &= other_groups != groups[i]
+                    if not apart.any():
+                        continue
+                    own[each[i]] = 1
+                    shared = np.add.reduceat(own[others], starts)
+                    own[each[i]] = 0
+                    similar = np.flatnonzero(apart & (shared / (sizes[i] + other_sizes - shared) >= similarity))
+                    joined_groups, first = np.unique(other_groups[similar], return_index=True)
+                    yield pd.DataFrame({"a": np.full(len(first), r.rows[i]), "b": r.other_rows[similar[first]]})
+                    for known in (groups, other_groups):
+                        known[np.isin(known, joined_groups)] = groups[i]
+
+    return block_pairs(members, "units").mapInPandas(compare, "a long, b long")
+
+
+def links_between_groups(met: DataFrame, groups: DataFrame, signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all groups with similar documents in a common bucket.
+
+    ``met`` has row and bucket, ``groups`` node and component. Of each pair that shares a
+    bucket but no group, one document is outside the bucket's largest group, so only those
+    are compared with all others of the bucket, block by block. Pairs are never listed:
+    their number can grow with the square of a group, that of the documents cannot.
+    """
     placed = met.join(groups.withColumnRenamed("node", "row"), "row", "left")
     placed = materialize(placed.select("row", "bucket", F.coalesce("component", "row").alias("part")))
     parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
-    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
-    members = placed.join(parts, "bucket").join(signatures, "row")
-
-    def blocks(rows: DataFrame, size: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("row"), F.ceil(F.expr(size) / BLOCK)).alias("block")
-        listed = rows.groupBy("bucket", "main", block).agg(F.collect_list(F.struct("row", "part", "signature")).alias("m"))
-        return listed.select("bucket", "main", F.col("m.row").alias("rows"), F.col("m.part").alias("parts"), F.col("m.signature").alias("signatures"))
-
-    others = blocks(members, "n").drop("main").toDF("bucket", "other_rows", "other_parts", "other_signatures")
-    found = blocks(members.where("part <> main"), "n - most").join(others, "bucket").drop("bucket").mapInPandas(compare, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    placed = materialize(placed.join(parts, "bucket"))
+    likely = materialize(likely_members(placed.join(signed.select("row", "signature", "buckets"), "row"), similarity - TOLERANCE))
+    units = text_units(texts.join(likely.select("row").distinct(), "row", "left_semi"))
+    return links_between_parts(placed.join(likely, ["bucket", "row"]).join(units, "row"), similarity)
 
 
+@staged
 def similar_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between rows of ``signed`` (row, signature, buckets) that join similar ones into groups.
 
@@ -208,13 +271,12 @@ def similar_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMIL
     met = materialize(buckets.join(hubs, "bucket"))
     pairs = met.where("row <> hub").select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = pairs.join(signatures.toDF("a", "signature"), "a").join(signatures.toDF("b", "other"), "b")
-    least = similarity - TOLERANCE
-    likely = pairs.where(F.pandas_udf(agreement, "double")("signature", "other") >= least).select("a", "b")
+    likely = pairs.where(F.pandas_udf(agreement, "double")("signature", "other") >= similarity - TOLERANCE).select("a", "b")
     links = similar_texts(likely, texts, similarity)
-    rest = likely_between_groups(met.drop("hub"), connected_components(links), signatures, least)
-    return links.union(similar_texts(rest, texts, similarity))
+    return links.union(links_between_groups(met.drop("hub"), connected_components(links), signed, texts, similarity))
 
 
+@staged
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, group_id (the group's smallest doc_id), group_size and kept.
 

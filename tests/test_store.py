@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from stockwise.session import store_root
@@ -57,3 +58,20 @@ def test_whole_numbers_are_exact_beyond_double_precision(spark):
     texts = ["9007199254740993", "0.99999999999999999999", "-3.9", "+5", "1e3", "1,5", "1d"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_int("t")).collect()
     assert [r[0] for r in got] == [9007199254740993, 0, -3, 5, 1000, 0, 0]
+
+
+def test_a_staged_search_keeps_only_its_result(spark):
+    from urllib.parse import urlparse
+
+    from stockwise.session import materialize, staged
+
+    files = []
+
+    @staged
+    def search():
+        step = materialize(spark.range(9))
+        files.extend(urlparse(f).path for f in step.inputFiles())
+        return step.where("id > 5")
+
+    assert search().count() == 3
+    assert files and not any(os.path.exists(f) for f in files)
