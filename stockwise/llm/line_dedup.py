@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import connected_components
-from stockwise.session import materialize
+from stockwise.session import materialize, staged
 
 # Of shorter lines only equal ones are one: a word more or less gives them another meaning.
 MIN_CHARS = 20
@@ -152,14 +152,12 @@ def links_between_groups(met: DataFrame, groups: DataFrame, texts: DataFrame) ->
     """
     placed = met.select("key", F.explode("buckets").alias("bucket")).join(groups.withColumnRenamed("node", "key"), "key", "left")
     placed = materialize(unlinked(placed.select("key", "bucket", F.coalesce("component", "key").alias("part"))))
-    needed = placed.select("key").distinct()
-    codes = materialize(texts.join(needed, "key", "left_semi").withColumn("bits", word_bits(F.col("codes"))))
-    runs = placed.where(F.col("n") > MOST_LINES).join(codes, "key")
+    runs = placed.where(F.col("n") > MOST_LINES).join(texts, "key")
     runs = materialize(runs.select("key", "part", "bucket", "n", F.explode(word_runs(F.col("codes"))).alias("run")))
     pairs = runs.groupBy("bucket", "n", "run").agg(F.count("*").alias("lines")).groupBy("bucket", "n").agg(F.sum(F.expr("lines * lines")).alias("pairs"))
     splits = materialize(pairs.where("pairs < n * n").select("bucket"))
     split = unlinked(runs.join(splits, "bucket", "left_semi").select("key", F.xxhash64("bucket", "run").alias("bucket"), "part"))
-    members = placed.join(splits, "bucket", "left_anti").unionByName(split).join(codes.select("key", "bits", F.char_length("codes").alias("size"), "codes"), "key")
+    members = placed.join(splits, "bucket", "left_anti").unionByName(split).join(texts.select("key", word_bits(F.col("codes")).alias("bits"), F.char_length("codes").alias("size"), "codes"), "key")
     members = materialize(members.withColumn("blocks", F.ceil(F.col("n") / BLOCK)))
     outside = members.where("part <> main").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
     others = members.select("bucket", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), F.struct("key", "part", "bits", "size", "codes").alias("other"))
@@ -174,6 +172,7 @@ def links_between_groups(met: DataFrame, groups: DataFrame, texts: DataFrame) ->
     return materialize(found.select(F.col("key").alias("a"), F.col("other.key").alias("b")))
 
 
+@staged
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of different lines with at least 80 % edit similarity.
 
@@ -197,12 +196,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return links.union(links_between_groups(met, connected_components(links), texts))
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
+@staged
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove, per document: doc and lines, their numbers.
 
     Of each group of equal or similar lines the one in the smallest doc_id, and
     there the first, stays.
     """
+    lines = materialize(document_lines(docs))
     groups = connected_components(similar_lines(lines))
     placed = lines.select("doc_id", "doc", "line", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.select(F.coalesce("component", "key").alias("group"), F.struct("doc_id", "doc", "line").alias("place"))
@@ -217,7 +218,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Blank lines always stay, and a null text stays null. Rows
     that repeat both id and text are one document to the search and lose the same lines.
     """
-    extra = repeated_lines(materialize(document_lines(docs))).toDF("_doc", "_lines")
+    extra = repeated_lines(docs).toDF("_doc", "_lines")
     joined = docs.join(extra, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_doc"), "left")
     left = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(F.col("_lines"), i))
     text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
